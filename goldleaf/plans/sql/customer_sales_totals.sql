@@ -1,0 +1,4 @@
+SELECT c.customer_id, max(c.customer_number) AS customer_number, count(*) AS fact_lines,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY 1 ORDER BY total_sales DESC NULLS LAST, 1

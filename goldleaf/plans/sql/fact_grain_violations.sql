@@ -1,0 +1,2 @@
+SELECT order_number, product_key, count(*) AS row_count FROM fact_sales
+GROUP BY order_number, product_key HAVING count(*) > 1

@@ -1,0 +1,2 @@
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales GROUP BY 1 ORDER BY 1 NULLS LAST

@@ -1,0 +1 @@
+SELECT DISTINCT cntry FROM silver_locations ORDER BY cntry

@@ -1,0 +1,3 @@
+SELECT order_number, count(*) AS order_lines, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales GROUP BY 1 ORDER BY 1

@@ -1,0 +1,4 @@
+SELECT p.product_key, p.product_number, p.category, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY 1, 2, 3 ORDER BY total_sales DESC NULLS LAST, 1

@@ -1,0 +1,4 @@
+SELECT p.category, p.subcategory, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY 1, 2 ORDER BY total_revenue DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST

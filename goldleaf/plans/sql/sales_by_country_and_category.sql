@@ -1,0 +1,4 @@
+SELECT c.country, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY 1, 2 ORDER BY total_sales DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST

@@ -1,0 +1,3 @@
+SELECT c.country, CAST(date_trunc('month', f.order_date) AS DATE) AS month, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST

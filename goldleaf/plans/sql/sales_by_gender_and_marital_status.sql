@@ -1,0 +1,3 @@
+SELECT c.gender, c.marital_status, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, count(*) AS fact_lines
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST

@@ -1,0 +1,4 @@
+SELECT p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(*) AS fact_lines
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY 1 ORDER BY total_sales DESC NULLS LAST, 1

@@ -1,0 +1,4 @@
+SELECT f.* FROM fact_sales f
+LEFT JOIN (SELECT DISTINCT customer_key FROM dim_customers) c ON f.customer_key = c.customer_key
+LEFT JOIN (SELECT DISTINCT product_key FROM dim_products) p ON f.product_key = p.product_key
+WHERE c.customer_key IS NULL OR p.product_key IS NULL

@@ -1,0 +1,6 @@
+SELECT * FROM (
+    SELECT 'erp_cust_az12' AS source_table, cid AS raw_cid,
+           CASE WHEN cid LIKE 'NAS%' THEN substring(cid, 4) ELSE cid END AS cid FROM {demographics}
+    UNION ALL
+    SELECT 'erp_loc_a101', cid, replace(cid, '-', '') FROM {locations}
+) WHERE cid NOT IN (SELECT cst_key FROM silver_customers)

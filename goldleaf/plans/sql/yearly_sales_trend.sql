@@ -1,0 +1,3 @@
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM fact_sales GROUP BY 1 ORDER BY 1 NULLS LAST

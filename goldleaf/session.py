@@ -42,11 +42,15 @@ def build_session(master: str = "local[*]", app_name: str = "goldleaf",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
+    extra = dict(extra or {})
+    conf.update({k: v for k, v in extra.items() if k.startswith("spark.")})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    for key, value in extra.items():
+        if not key.startswith("spark."):
+            spark.conf.set(key, value)
     return spark
 
 

@@ -34,7 +34,10 @@ class Warehouse:
         if not self.register:
             return
         for layer in layers:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+            self._namespace(layer)
+
+    def _namespace(self, layer: str) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
     def replace_table(self, df: DataFrame, layer: str, name: str, partition_by=None) -> int:
         """Write ``df`` as the whole content of ``layer.name`` and return its row count.
@@ -55,7 +58,7 @@ class Warehouse:
     def _register(self, layer: str, name: str) -> None:
         if not self.register:
             return
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+        self._namespace(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         self.spark.sql(
             f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
