@@ -330,3 +330,60 @@ def sales_amount_quantiles_by_category(spark: SparkSession, source_dir: str) ->
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_column_profile(sources(spark, source_dir, SOURCE_TABLES))
+
+
+# ---------------------------------------------------------------- streaming
+#
+# Streaming jobs read one extract of ``source_dir`` as a stream of files and
+# run until every available file is processed.  Their checkpoints and tables
+# live in a folder of their own per (job, source) under the warehouse root,
+# so rerunning a job resumes from its recorded progress.
+
+def _stream(spark: SparkSession, source_dir: str, job: str, name: str):
+    from goldleaf.streaming.core import read_extract_stream, stream_home
+    home = stream_home(spark, job, f"{source_dir.rstrip('/')}/{name}")
+    return read_extract_stream(spark, source_dir, SOURCE_SCHEMAS[name], f"{name}.parquet"), home
+
+
+def sales_landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    return pipelines.land_sales(*_stream(spark, source_dir, "sales_landing", "crm_sales_details"))
+
+
+def sales_stream_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    return pipelines.cleanse_sales(*_stream(spark, source_dir, "sales_cleanse", "crm_sales_details"))
+
+
+def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    return pipelines.monthly_sales_totals(*_stream(spark, source_dir, "monthly_sales", "crm_sales_details"))
+
+
+def sales_by_country_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    customers, _ = _dims(spark, source_dir)
+    stream, home = _stream(spark, source_dir, "country_sales", "crm_sales_details")
+    return pipelines.country_sales_totals(stream, customers, home)
+
+
+def customer_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    return pipelines.upsert_customers(*_stream(spark, source_dir, "customer_upsert", "crm_cust_info"))
+
+
+def product_history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    return pipelines.maintain_product_history(*_stream(spark, source_dir, "product_history", "crm_prd_info"))
+
+
+def sales_quality_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    return pipelines.sales_quality_counts(*_stream(spark, source_dir, "sales_quality", "crm_sales_details"))
+
+
+def fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    from goldleaf.streaming import pipelines
+    customers, products = _dims(spark, source_dir)
+    stream, home = _stream(spark, source_dir, "fact_incremental", "crm_sales_details")
+    return pipelines.append_fact_sales(stream, products, customers, home)

@@ -60,12 +60,22 @@ def derive_end_date(df: DataFrame, keys: Sequence[str], start_col: str, end_col:
     return df.withColumn(end_col, next_start_minus_one(keys, start_col, tiebreak))
 
 
-def surrogate_key(df: DataFrame, order_cols: Sequence, name: str) -> DataFrame:
+#: Inputs proven to hold at most this many rows are numbered in one task.
+SINGLE_TASK_MAX_ROWS = 200_000
+
+
+def surrogate_key(df: DataFrame, order_cols: Sequence, name: str,
+                  single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
     """Prepend a dense ``long`` key numbering rows 1..N in ``order_cols`` order.
 
     ``order_cols`` are column names (ascending, NULLs last) or Columns with an
-    explicit sort direction.  The key is computed in two passes so no task
-    ever holds more than one range of the data:
+    explicit sort direction.  They should form a total order (tie-breakers on
+    the remaining columns), so that recomputing the key gives the same result.
+
+    An input proven (by a bounded count) to hold at most
+    ``single_task_max_rows`` rows is numbered by one ordered window, which is
+    cheapest for small dimensions.  A larger input is numbered in two passes
+    so no task ever holds more than one range of the data:
 
     1. the rows are range-partitioned and sorted by the order columns, then
        checkpointed to the session's reliable checkpoint folder, which fixes
@@ -75,6 +85,13 @@ def surrogate_key(df: DataFrame, order_cols: Sequence, name: str) -> DataFrame:
        is its partition offset plus its position inside the partition.
     """
     sort_cols = [(_col(c).asc_nulls_last() if isinstance(c, str) else c) for c in order_cols]
+    if single_task_max_rows and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        key = F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(name)
+        return df.select(key, *[F.col(c) for c in df.columns])
+    return _two_pass_key(df, sort_cols, name)
+
+
+def _two_pass_key(df: DataFrame, sort_cols: list, name: str) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*sort_cols).checkpoint(eager=True)
     pid = F.spark_partition_id()

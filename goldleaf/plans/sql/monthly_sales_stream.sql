@@ -1,0 +1,3 @@
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+       count(*) AS order_lines
+FROM silver_sales GROUP BY 1

@@ -1,0 +1,3 @@
+SELECT c.country, CAST(sum(s.sls_sales) AS BIGINT) AS total_sales, count(*) AS order_lines
+FROM silver_sales s JOIN dim_customers c ON s.sls_cust_id = c.customer_id
+GROUP BY 1

@@ -47,7 +47,7 @@ def test_surrogate_key_is_dense_and_follows_the_global_order(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 500) if rng.random() > 0.05 else None, rng.random()) for _ in range(5000)]
     df = spark.createDataFrame(rows, "a long, b double").repartition(11)
-    keyed = windows.surrogate_key(df, ["a", "b"], "k").collect()
+    keyed = windows.surrogate_key(df, ["a", "b"], "k", single_task_max_rows=0).collect()
     assert sorted(r.k for r in keyed) == list(range(1, len(rows) + 1))
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert [(r.a, r.b) for r in sorted(keyed, key=lambda r: r.k)] == expected
@@ -55,7 +55,9 @@ def test_surrogate_key_is_dense_and_follows_the_global_order(spark):
 
 def test_surrogate_key_equals_a_global_row_number(spark):
     df = spark.range(0, 2000).select((F.col("id") * 7919 % 2000).alias("x")).repartition(5)
-    mine = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k").collect()}
+    mine = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k", single_task_max_rows=0).collect()}
+    small = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k").collect()}
+    assert small == mine
     ref = {r.x: r.k for r in df.select("x", F.row_number().over(Window.orderBy("x")).alias("k")).collect()}
     assert mine == ref
 
@@ -63,6 +65,7 @@ def test_surrogate_key_equals_a_global_row_number(spark):
 def test_surrogate_key_on_empty_input(spark):
     df = spark.createDataFrame([], "a long")
     assert windows.surrogate_key(df, ["a"], "k").collect() == []
+    assert windows.surrogate_key(df, ["a"], "k", single_task_max_rows=0).collect() == []
 
 
 def test_not_in_anti_join_null_rules(spark):
