@@ -115,3 +115,24 @@ def test_functions_stay_in_the_jvm(spark):
                      G.parse_int_date("s"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert F is not None
+
+
+def test_parse_int_date_agrees_with_the_calendar(spark):
+    import random
+    rng = random.Random(1)
+    values = [10000000, 99999999, 99991231, 20240229, 20230229, 20211331, 20210431, 20210100, 20210001,
+              9999999, 100000000, -20210101, 0]
+    values += [rng.randint(10**7, 10**8 - 1) for _ in range(3000)]
+    values += [rng.randint(1900, 2100) * 10000 + rng.randint(0, 13) * 100 + rng.randint(0, 32) for _ in range(3000)]
+
+    def expected(v):
+        if v <= 0 or len(str(v)) != 8:
+            return None
+        try:
+            return D(v // 10000, v // 100 % 100, v % 100)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = df.select("v", G.parse_int_date("v", strict=False).alias("d")).collect()
+    assert {r.v: r.d for r in got} == {v: expected(v) for v in values}
