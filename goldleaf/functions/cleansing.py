@@ -123,21 +123,19 @@ def parse_int_date(c, strict: bool = True) -> Column:
     characters long.  A positive 8-digit value that is no calendar date
     raises an error when ``strict`` (the default) and gives NULL otherwise.
 
-    For a positive integer, "8 characters" means 10,000,000 to 99,999,999,
-    so the value is split with integer arithmetic instead of being formatted
-    and parsed as text.
+    For a positive integer, "8 characters" means 10,000,000 to 99,999,999.
+    The value is split with integer arithmetic and assembled by one
+    ``try_make_timestamp_ntz`` call, which gives NULL for an impossible day;
+    this keeps the generated code small even when the expression is inlined
+    into several filters.
     """
     col = _col(c).cast("long")
     candidate = (col >= 10_000_000) & (col <= 99_999_999)
-    year = F.floor(col / 10_000).cast("int")
-    month = F.pmod(F.floor(col / 100), F.lit(100)).cast("int")
-    day = F.pmod(col, F.lit(100)).cast("int")
-    month_ok = (month >= 1) & (month <= 12)
-    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
-    valid = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
-    parsed = F.when(valid, F.make_date(year, month, day))
+    parsed = F.try_make_timestamp_ntz(
+        (col / 10_000).cast("int"), (col / 100 % 100).cast("int"), (col % 100).cast("int"),
+        F.lit(0), F.lit(0), F.lit(0)).cast("date")
     if strict:
-        parsed = F.when(valid, F.make_date(year, month, day)).otherwise(F.raise_error(
+        parsed = F.coalesce(parsed, F.raise_error(
             F.concat(F.lit("not a calendar date (yyyymmdd): "), col.cast("string"))))
     return F.when(candidate, parsed)
 

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,13 +38,44 @@ def _setting(df: DataFrame, key: str, default: int) -> int:
     return int(value) if value else default
 
 
+# Row counts already proven for DataFrame objects (by identity), so a bound
+# established once -- for example while numbering a dimension -- is not
+# recounted by every later join.  Entries hold weak references only.
+_PROVEN_ROWS: dict[int, tuple[weakref.ref, int]] = {}
+
+
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` holds at most ``rows`` rows; returns ``df``."""
+    _PROVEN_ROWS[id(df)] = (weakref.ref(df, lambda _r, key=id(df): _PROVEN_ROWS.pop(key, None)), rows)
+    return df
+
+
+def proven_rows(df: DataFrame) -> int | None:
+    entry = _PROVEN_ROWS.get(id(df))
+    return entry[1] if entry is not None and entry[0]() is df else None
+
+
+def project_bounded(df: DataFrame, *cols) -> DataFrame:
+    """``df.select(*cols)``, keeping any proven row bound of ``df``."""
+    out = df.select(*cols)
+    rows = proven_rows(df)
+    return remember_rows(out, rows) if rows is not None else out
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Number of rows if it is at most ``limit``, else None.
+    """Number of rows (or a proven upper bound) if it is at most ``limit``, else None.
 
-    Reads at most ``limit + 1`` rows, so it is cheap even on a large input.
+    A bound already proven for ``df`` is reused; otherwise at most
+    ``limit + 1`` rows are read, so the check is cheap even on a large input.
     """
+    known = proven_rows(df)
+    if known is not None and known <= limit:
+        return known
     n = df.limit(limit + 1).count()
-    return n if n <= limit else None
+    if n <= limit:
+        remember_rows(df, n)
+        return n
+    return None
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -116,7 +148,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     limit = max_broadcast_rows if max_broadcast_rows is not None else \
         _setting(fact, BROADCAST_MAX_ROWS_KEY, BROADCAST_MAX_ROWS)
-    if row_count_at_most(dim, limit) is not None:
+    if limit > 0 and row_count_at_most(dim, limit) is not None:
         cond = F.col(f"_l.{fact_key}") == F.col(f"_r.{dim_key}")
         joined = fact.alias("_l").join(F.broadcast(dim).alias("_r"), cond, how)
         return joined.select("_l.*", *[F.col(f"_r.{c}") for c in dim.columns])

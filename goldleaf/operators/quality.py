@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import trim_spaces
-from goldleaf.operators.joins import lookup_join, not_in_anti_join
+from goldleaf.operators.joins import lookup_join, not_in_anti_join, proven_rows, remember_rows
 from goldleaf.operators.relational import group_count_having, order_by
 
 
@@ -144,6 +144,8 @@ def check_star_integrity(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, s
         mark = f"_found{i}"
         keys = dim.select(F.col(dk).alias(f"_dk{i}")).where(F.col(f"_dk{i}").isNotNull()).distinct() \
             .withColumn(mark, F.lit(True))
+        if proven_rows(dim) is not None:
+            remember_rows(keys, proven_rows(dim))
         out = lookup_join(out, keys, fk, f"_dk{i}", "left").drop(f"_dk{i}")
         markers.append(mark)
     missing = None

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldleaf.operators.joins import remember_rows
 from goldleaf.session import checkpoint_dir
 
 
@@ -85,9 +86,11 @@ def surrogate_key(df: DataFrame, order_cols: Sequence, name: str,
        is its partition offset plus its position inside the partition.
     """
     sort_cols = [(_col(c).asc_nulls_last() if isinstance(c, str) else c) for c in order_cols]
-    if single_task_max_rows and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
-        key = F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(name)
-        return df.select(key, *[F.col(c) for c in df.columns])
+    if single_task_max_rows:
+        rows = df.limit(single_task_max_rows + 1).count()
+        if rows <= single_task_max_rows:
+            key = F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(name)
+            return remember_rows(df.select(key, *[F.col(c) for c in df.columns]), rows)
     return _two_pass_key(df, sort_cols, name)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import master_fallback
-from goldleaf.operators.joins import bounded_broadcast, lookup_join
+from goldleaf.operators.joins import bounded_broadcast, lookup_join, project_bounded
 from goldleaf.operators.relational import current_versions
 from goldleaf.operators.windows import surrogate_key
 
@@ -60,7 +60,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     )
     order = ["customer_id", "country", "gender", "birth_date", "customer_number", "first_name",
              "last_name", "marital_status", "create_date"]
-    return surrogate_key(rows, order, "customer_key").select(*DIM_CUSTOMER_COLUMNS)
+    return project_bounded(surrogate_key(rows, order, "customer_key"), *DIM_CUSTOMER_COLUMNS)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    return surrogate_key(rows, ["start_date", "product_number", "product_id"], "product_key") \
-        .select(*DIM_PRODUCT_COLUMNS)
+    return project_bounded(surrogate_key(rows, ["start_date", "product_number", "product_id"], "product_key"),
+                           *DIM_PRODUCT_COLUMNS)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
@@ -99,8 +99,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     """
     sd = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
                       "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
-    pr = products.select(F.col("product_number").alias("_pr_number"), "product_key")
-    cu = customers.select(F.col("customer_id").alias("_cu_id"), "customer_key")
+    pr = project_bounded(products, F.col("product_number").alias("_pr_number"), "product_key")
+    cu = project_bounded(customers, F.col("customer_id").alias("_cu_id"), "customer_key")
     with_product = lookup_join(sd, pr, "sls_prd_key", "_pr_number", "left")
     with_customer = lookup_join(with_product, cu, "sls_cust_id", "_cu_id", "left",
                                 rows_per_task=hot_key_rows)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.operators.joins import bounded_broadcast
+from goldleaf.operators.joins import bounded_broadcast, project_bounded
 from goldleaf.operators.relational import order_by, period_start
 
 
@@ -31,12 +31,12 @@ def _per_customer(fact: DataFrame, customers: DataFrame, attrs: list[str],
                .groupBy("customer_key", *extra_keys)
                .agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_units"),
                     F.count(F.lit(1)).alias("_lines")))
-    dim = customers.select(F.col("customer_key").alias("_ck"), *attrs)
+    dim = project_bounded(customers, F.col("customer_key").alias("_ck"), *attrs)
     return reduced.join(bounded_broadcast(dim), reduced["customer_key"] == F.col("_ck"), "inner")
 
 
 def _with_product(fact: DataFrame, products: DataFrame, cols: list[str]) -> DataFrame:
-    dim = products.select(F.col("product_key").alias("_pk"), *cols)
+    dim = project_bounded(products, F.col("product_key").alias("_pk"), *cols)
     return fact.join(bounded_broadcast(dim), fact["product_key"] == F.col("_pk"), "inner")
 
 
@@ -130,7 +130,7 @@ def product_sales_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Units and sales per current product, largest first, then product key."""
     per_key = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.sum("quantity").alias("total_quantity"), F.sum("sales_amount").alias("total_sales"))
-    dim = products.select("product_key", "product_number", "category")
+    dim = project_bounded(products, "product_key", "product_number", "category")
     joined = per_key.join(bounded_broadcast(dim), "product_key", "inner")
     out = joined.select("product_key", "product_number", "category", "total_quantity", "total_sales")
     return order_by(out, [("total_sales", True), "product_key"])

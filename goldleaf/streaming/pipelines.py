@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.operators.joins import bounded_broadcast
+from goldleaf.operators.joins import bounded_broadcast, project_bounded
 from goldleaf.operators.quality import invalid_int_date
 from goldleaf.operators.relational import period_start
 from goldleaf.plans import silver
@@ -71,7 +71,7 @@ def country_sales_totals(stream: DataFrame, customers: DataFrame, home: StreamHo
     dimension is broadcast when its size is proven small.
     """
     target = home.table("gold", "country_sales")
-    dim = customers.select(F.col("customer_id").alias("_cid"), "country")
+    dim = project_bounded(customers, F.col("customer_id").alias("_cid"), "country")
     lines = silver.clean_sales(stream).select("sls_cust_id", "sls_sales")
     joined = lines.join(bounded_broadcast(dim), F.col("sls_cust_id") == F.col("_cid"), "inner")
     totals = joined.groupBy("country").agg(F.sum("sls_sales").alias("total_sales"),
@@ -153,8 +153,8 @@ def append_fact_sales(stream: DataFrame, products: DataFrame, customers: DataFra
     """
     target = home.table("gold", "fact_sales")
     sd = silver.clean_sales(stream)
-    pr = products.select(F.col("product_number").alias("_pr_number"), "product_key")
-    cu = customers.select(F.col("customer_id").alias("_cu_id"), "customer_key")
+    pr = project_bounded(products, F.col("product_number").alias("_pr_number"), "product_key")
+    cu = project_bounded(customers, F.col("customer_id").alias("_cu_id"), "customer_key")
     joined = (sd.join(bounded_broadcast(pr), F.col("sls_prd_key") == F.col("_pr_number"), "left")
               .join(bounded_broadcast(cu), F.col("sls_cust_id") == F.col("_cu_id"), "left"))
     fact = joined.select(
