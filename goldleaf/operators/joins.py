@@ -106,16 +106,22 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame | None:
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                how: str = "left", rows_per_task: int | None = None) -> DataFrame:
+                how: str = "left", rows_per_task: int | None = None,
+                key_source: DataFrame | None = None) -> DataFrame:
     """Equi-join that spreads each hot key of ``left`` over several tasks.
 
     A hot key's left rows get a salt from a hash of the whole row (stable
     under task retries), and the right rows of that key are repeated once
     per salt value.  Cold keys keep salt 0 and join as usual, so the result
     equals the plain join.  The hot-key table is bounded and broadcast.
+
+    Hot keys are counted on ``key_source`` (default ``left``), which only
+    needs the key column: when ``left`` is itself the output of a join, its
+    base table gives the same hot keys without recomputing that join.  The
+    counts only steer how keys are split, never which rows match.
     """
     per_task = rows_per_task or _setting(left, HOT_KEY_ROWS_KEY, HOT_KEY_ROWS)
-    hot = hot_keys(left, left_key, per_task)
+    hot = hot_keys(key_source if key_source is not None else left, left_key, per_task)
     cond = F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")
     if hot is None:
         joined = left.alias("_l").join(right.alias("_r"), cond, how)
@@ -139,7 +145,7 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "left", max_broadcast_rows: int | None = None,
-                rows_per_task: int | None = None) -> DataFrame:
+                rows_per_task: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """Join a fact to a dimension on one key, keeping every fact column.
 
     A dimension of provably bounded size is broadcast (no shuffle of the
@@ -152,7 +158,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         cond = F.col(f"_l.{fact_key}") == F.col(f"_r.{dim_key}")
         joined = fact.alias("_l").join(F.broadcast(dim).alias("_r"), cond, how)
         return joined.select("_l.*", *[F.col(f"_r.{c}") for c in dim.columns])
-    return salted_join(fact, dim, fact_key, dim_key, how, rows_per_task)
+    return salted_join(fact, dim, fact_key, dim_key, how, rows_per_task, key_source)
 
 
 def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key) -> DataFrame:

@@ -146,7 +146,7 @@ def check_star_integrity(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, s
             .withColumn(mark, F.lit(True))
         if proven_rows(dim) is not None:
             remember_rows(keys, proven_rows(dim))
-        out = lookup_join(out, keys, fk, f"_dk{i}", "left").drop(f"_dk{i}")
+        out = lookup_join(out, keys, fk, f"_dk{i}", "left", key_source=fact).drop(f"_dk{i}")
         markers.append(mark)
     missing = None
     for m in markers:

@@ -63,10 +63,12 @@ def derive_end_date(df: DataFrame, keys: Sequence[str], start_col: str, end_col:
 
 #: Inputs proven to hold at most this many rows are numbered in one task.
 SINGLE_TASK_MAX_ROWS = 200_000
+#: Session key overriding ``SINGLE_TASK_MAX_ROWS`` (0 always uses two passes).
+SINGLE_TASK_MAX_ROWS_KEY = "goldleaf.keys.singleTaskMaxRows"
 
 
 def surrogate_key(df: DataFrame, order_cols: Sequence, name: str,
-                  single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+                  single_task_max_rows: int | None = None) -> DataFrame:
     """Prepend a dense ``long`` key numbering rows 1..N in ``order_cols`` order.
 
     ``order_cols`` are column names (ascending, NULLs last) or Columns with an
@@ -86,6 +88,9 @@ def surrogate_key(df: DataFrame, order_cols: Sequence, name: str,
        is its partition offset plus its position inside the partition.
     """
     sort_cols = [(_col(c).asc_nulls_last() if isinstance(c, str) else c) for c in order_cols]
+    if single_task_max_rows is None:
+        configured = df.sparkSession.conf.get(SINGLE_TASK_MAX_ROWS_KEY, None)
+        single_task_max_rows = int(configured) if configured else SINGLE_TASK_MAX_ROWS
     if single_task_max_rows:
         rows = df.limit(single_task_max_rows + 1).count()
         if rows <= single_task_max_rows:

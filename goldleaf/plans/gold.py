@@ -101,9 +101,9 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                       "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
     pr = project_bounded(products, F.col("product_number").alias("_pr_number"), "product_key")
     cu = project_bounded(customers, F.col("customer_id").alias("_cu_id"), "customer_key")
-    with_product = lookup_join(sd, pr, "sls_prd_key", "_pr_number", "left")
+    with_product = lookup_join(sd, pr, "sls_prd_key", "_pr_number", "left", rows_per_task=hot_key_rows)
     with_customer = lookup_join(with_product, cu, "sls_cust_id", "_cu_id", "left",
-                                rows_per_task=hot_key_rows)
+                                rows_per_task=hot_key_rows, key_source=sd)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

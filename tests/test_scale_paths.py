@@ -1,0 +1,45 @@
+"""The code paths used for large inputs give the same results as the small-input paths.
+
+On a cluster, dimensions exceed the broadcast bound, keys are numbered in two
+passes and hot customers are salted.  These tests force those paths on the
+sample tables through session settings and compare with the reference SQL.
+"""
+
+import pytest
+
+from goldleaf import jobs
+from goldleaf.plans import sql
+from oracle import diff, duckdb_rows
+
+LARGE_SCALE_SETTINGS = {
+    "goldleaf.keys.singleTaskMaxRows": "0",
+    "goldleaf.join.broadcastMaxRows": "0",
+    "goldleaf.join.hotKeyRows": "200",
+}
+
+
+@pytest.fixture
+def large_scale(spark):
+    before = {k: spark.conf.get(k, None) for k in LARGE_SCALE_SETTINGS}
+    for k, v in LARGE_SCALE_SETTINGS.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_sales", "sales_by_country",
+                                  "customer_sales_totals", "star_integrity_violations",
+                                  "revenue_by_category_and_subcategory"])
+def test_large_scale_paths_match_reference_sql(large_scale, sf001, name):
+    df = getattr(jobs, name)(large_scale, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if name in ("fact_sales", "star_integrity_violations"):
+        assert "_salt" in plan
+    cols, expected = duckdb_rows(sf001, sql.statement(name))
+    assert df.columns == cols
+    d = diff(df.collect(), expected)
+    assert not d, d
