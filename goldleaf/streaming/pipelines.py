@@ -19,13 +19,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.operators.joins import bounded_broadcast, project_bounded
+from goldleaf.operators.joins import lookup_join, project_bounded
 from goldleaf.operators.quality import invalid_int_date
 from goldleaf.operators.relational import period_start
-from goldleaf.plans import silver
+from goldleaf.operators.windows import keep_latest
+from goldleaf.plans import gold, silver
 from goldleaf.plans.gold import FACT_COLUMNS
-from goldleaf.plans.schemas import LOAD_TIME_COLUMN
-from goldleaf.streaming.core import StreamHome, overwrite_with, run_until_caught_up
+from goldleaf.plans.schemas import GOLD_SCHEMAS, LOAD_TIME_COLUMN, SOURCE_SCHEMAS
+from goldleaf.streaming.core import (
+    StreamHome,
+    overwrite_with,
+    read_batch_folders,
+    run_until_caught_up,
+    write_batch_folder,
+)
 
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
                     "cst_create_date"]
@@ -67,28 +74,44 @@ def monthly_sales_totals(stream: DataFrame, home: StreamHome) -> DataFrame:
 def country_sales_totals(stream: DataFrame, customers: DataFrame, home: StreamHome) -> DataFrame:
     """Running sales per customer country, looking lines up in a fixed dimension.
 
-    Each line meets every dimension row of its customer id (inner join); the
-    dimension is broadcast when its size is proven small.
+    Each micro-batch is first reduced per customer id (a map-side combinable
+    aggregate, so a customer holding a large share of the lines is one row
+    per task), then joined to every dimension row of that id (broadcast when
+    proven small, salted otherwise) and summed per country.  Each batch's
+    partial totals land in their own folder, so a retried batch replaces its
+    own partials and is never counted twice; the running totals are the sum
+    of all partials.
     """
-    target = home.table("gold", "country_sales")
+    target = home.table("gold", "country_sales_partials")
     dim = project_bounded(customers, F.col("customer_id").alias("_cid"), "country")
-    lines = silver.clean_sales(stream).select("sls_cust_id", "sls_sales")
-    joined = lines.join(bounded_broadcast(dim), F.col("sls_cust_id") == F.col("_cid"), "inner")
-    totals = joined.groupBy("country").agg(F.sum("sls_sales").alias("total_sales"),
-                                           F.count(F.lit(1)).alias("order_lines"))
-    run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(overwrite_with(target)),
+
+    def partials(batch: DataFrame) -> DataFrame:
+        per_customer = (silver.clean_sales(batch).where(F.col("sls_cust_id").isNotNull())
+                        .groupBy("sls_cust_id")
+                        .agg(F.sum("sls_sales").alias("_sales"), F.count(F.lit(1)).alias("_lines")))
+        joined = lookup_join(per_customer, dim, "sls_cust_id", "_cid", "inner")
+        return joined.groupBy("country").agg(F.sum("_sales").alias("total_sales"),
+                                             F.sum("_lines").cast("bigint").alias("order_lines"))
+
+    run_until_caught_up(stream.writeStream.foreachBatch(write_batch_folder(target, partials)),
                         home.checkpoint("country"))
-    return _spark(stream).read.parquet(target)
+    parts = read_batch_folders(_spark(stream), target, "country string, total_sales bigint, order_lines bigint")
+    return parts.groupBy("country").agg(F.sum("total_sales").alias("total_sales"),
+                                        F.sum("order_lines").cast("bigint").alias("order_lines"))
 
 
 def upsert_customers(stream: DataFrame, home: StreamHome) -> DataFrame:
     """Merge arriving customer records by id, keeping the newest record.
 
-    The merged table is the state of a streaming aggregation: per id, the
+    The merge runs in the state of a streaming aggregation: per id, the
     maximum of (date present, date, other columns), so a later date wins, a
-    NULL date loses, and the outcome does not depend on arrival order.
+    NULL date loses, and the outcome does not depend on arrival order.  In
+    ``update`` mode each batch emits only the ids whose record changed; they
+    are written as that batch's changes, and the silver table is the newest
+    change per id (``keep_latest`` over the changes, the same rule), so no
+    batch rewrites the whole table.
     """
-    target = home.table("silver", "crm_cust_info")
+    target = home.table("silver", "crm_cust_info_changes")
     cleaned = silver.clean_customer_columns(stream.where(F.col("cst_id").isNotNull()))
     rest = [c for c in CUSTOMER_COLUMNS if c not in ("cst_id", "cst_create_date")]
     best = cleaned.groupBy("cst_id").agg(F.max(F.struct(
@@ -97,9 +120,10 @@ def upsert_customers(stream: DataFrame, home: StreamHome) -> DataFrame:
     def unpack(batch: DataFrame) -> DataFrame:
         return batch.select("cst_id", *[F.col(f"_best.{c}").alias(c) for c in CUSTOMER_COLUMNS[1:]])
 
-    run_until_caught_up(best.writeStream.outputMode("complete").foreachBatch(overwrite_with(target, unpack)),
+    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write_batch_folder(target, unpack)),
                         home.checkpoint("customers"))
-    return _spark(stream).read.parquet(target)
+    changes = read_batch_folders(_spark(stream), target, SOURCE_SCHEMAS["crm_cust_info"])
+    return keep_latest(changes, ["cst_id"], "cst_create_date")
 
 
 def maintain_product_history(stream: DataFrame, home: StreamHome) -> DataFrame:
@@ -148,19 +172,16 @@ def append_fact_sales(stream: DataFrame, products: DataFrame, customers: DataFra
                       home: StreamHome) -> DataFrame:
     """Append arriving lines to the gold fact with keys from fixed dimensions.
 
-    Lookups are left joins (a miss keeps the line with a NULL key; several
-    dimension rows multiply it), exactly as the batch fact build.
+    Each micro-batch is cleaned and passed through the batch fact builder
+    (``gold.fact_sales``): left lookups, a NULL key on a miss, one row per
+    matching dimension row, dimensions broadcast when proven small and hot
+    customers salted otherwise.  Each batch lands in its own folder, so a
+    retried batch replaces exactly its own rows.
     """
     target = home.table("gold", "fact_sales")
-    sd = silver.clean_sales(stream)
-    pr = project_bounded(products, F.col("product_number").alias("_pr_number"), "product_key")
-    cu = project_bounded(customers, F.col("customer_id").alias("_cu_id"), "customer_key")
-    joined = (sd.join(bounded_broadcast(pr), F.col("sls_prd_key") == F.col("_pr_number"), "left")
-              .join(bounded_broadcast(cu), F.col("sls_cust_id") == F.col("_cu_id"), "left"))
-    fact = joined.select(
-        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
-    run_until_caught_up(fact.writeStream.format("parquet").outputMode("append"), home.checkpoint("fact"), target)
-    return _spark(stream).read.parquet(target).select(*FACT_COLUMNS)
+
+    def facts(batch: DataFrame) -> DataFrame:
+        return gold.fact_sales(silver.clean_sales(batch), products, customers)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(write_batch_folder(target, facts)), home.checkpoint("fact"))
+    return read_batch_folders(_spark(stream), target, GOLD_SCHEMAS["fact_sales"]).select(*FACT_COLUMNS)

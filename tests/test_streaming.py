@@ -126,3 +126,20 @@ def test_registered_stream_job_resumes_without_duplicates(spark, sf001):
     first = jobs.sales_stream_cleanse(spark, sf001).count()
     second = jobs.sales_stream_cleanse(spark, sf001).count()
     assert first == second == jobs.sources(spark, sf001, ["crm_sales_details"])["crm_sales_details"].count()
+
+
+def test_country_totals_survive_a_restart_without_double_counting(spark, sf001, scratch):
+    sales = jobs.sources(spark, sf001, ["crm_sales_details"])["crm_sales_details"]
+    customers, _ = jobs._dims(spark, sf001)
+    first, rest = sales.randomSplit([0.3, 0.7], seed=9)
+    home = core.StreamHome(f"{scratch}/home")
+    _land(first, f"{scratch}/in", 2, 0)
+    pipelines.country_sales_totals(_stream(spark, f"{scratch}/in", "crm_sales_details"), customers, home)
+    _land(rest, f"{scratch}/in", 2, 10)
+    out = pipelines.country_sales_totals(_stream(spark, f"{scratch}/in", "crm_sales_details"), customers, home)
+    again = pipelines.country_sales_totals(_stream(spark, f"{scratch}/in", "crm_sales_details"), customers, home)
+    lines = silver.clean_sales(sales)
+    expected = lines.join(customers, lines["sls_cust_id"] == customers["customer_id"]).groupBy("country").agg(
+        F.sum("sls_sales").alias("total_sales"), F.count(F.lit(1)).alias("order_lines"))
+    assert _rows(out) == _rows(expected)
+    assert _rows(again) == _rows(expected)
