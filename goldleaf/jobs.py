@@ -194,6 +194,16 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.order_totals(_star(spark, source_dir)[0])
 
 
+def sales_by_category_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, products = _star(spark, source_dir)
+    return reports.sales_by_category_and_month(fact, products)
+
+
+def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, customers, _ = _star(spark, source_dir)
+    return reports.top_customers_by_country(fact, customers)
+
+
 # ---------------------------------------------------------------- quality
 
 def quality_report_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

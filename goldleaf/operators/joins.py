@@ -168,14 +168,16 @@ def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key)
     returned, and a NULL child key is returned only when the parent is
     empty.  The NULL rules are evaluated as two scalar subqueries (each
     computed once), and the membership test is an ordinary anti join on the
-    distinct parent keys, so the parent is never broadcast blindly.
+    distinct parent keys: broadcast when their number is proven small, a
+    shuffle anti join otherwise (whose skewed child keys adaptive execution
+    splits), so the parent is never broadcast blindly.
     """
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
     pk = F.col(parent_key) if isinstance(parent_key, str) else parent_key
     keys = parent.select(pk.alias("_pk"))
     parent_has_null = keys.where(F.col("_pk").isNull()).exists()
     parent_is_empty = ~keys.exists()
-    distinct_keys = keys.where(F.col("_pk").isNotNull()).distinct()
+    distinct_keys = bounded_broadcast(keys.where(F.col("_pk").isNotNull()).distinct())
     marked = child.withColumn("_ck", ck)
     missing = marked.join(distinct_keys, F.col("_ck") == F.col("_pk"), "left_anti")
     kept = missing.where(~parent_has_null & (F.col("_ck").isNotNull() | parent_is_empty))

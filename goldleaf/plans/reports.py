@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.operators.joins import bounded_broadcast, project_bounded
+from pyspark.sql import Window
+
 from goldleaf.operators.relational import order_by, period_start
 
 
@@ -142,3 +144,38 @@ def order_totals(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").alias("total_quantity"),
         F.sum("sales_amount").alias("total_sales"))
     return order_by(agg, ["order_number"])
+
+
+def sales_by_category_and_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales and units per product category, by category then month."""
+    joined = _with_product(fact.select("product_key", "order_date", "sales_amount", "quantity"), products,
+                           ["category"])
+    agg = (joined.select("category", period_start("order_date", "month").alias("month"), "sales_amount",
+                         "quantity")
+           .groupBy("category", "month")
+           .agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity")))
+    return order_by(agg, ["category", "month"])
+
+
+#: Customers listed per country by ``top_customers_by_country``.
+TOP_CUSTOMERS = 10
+
+
+def top_customers_by_country(fact: DataFrame, customers: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
+    """The ``k`` largest buyers of each country, ranked 1..k by total sales.
+
+    Facts are reduced per customer key before the join, then per (country,
+    customer id).  The rank filter sits right on the ranking window, so Spark
+    keeps at most ``k`` rows per country in every task before the shuffle: a
+    country holding most customers never lands whole in one task.  Ties are
+    broken by customer id; NULL totals rank last.
+    """
+    joined = _per_customer(fact, customers, ["country", "customer_id", "customer_number"])
+    totals = joined.groupBy("country", "customer_id").agg(
+        F.max("customer_number").alias("customer_number"), F.sum("_sales").alias("total_sales"))
+    w = Window.partitionBy("country").orderBy(F.col("total_sales").desc_nulls_last(),
+                                              F.col("customer_id").asc_nulls_last())
+    ranked = totals.withColumn("sales_rank", F.row_number().over(w)).where(F.col("sales_rank") <= k)
+    out = ranked.select("country", F.col("sales_rank").cast("int").alias("sales_rank"), "customer_id",
+                        "customer_number", "total_sales")
+    return order_by(out, ["country", "sales_rank"])

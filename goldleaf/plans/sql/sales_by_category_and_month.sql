@@ -1,0 +1,4 @@
+SELECT p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS month,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST

@@ -1,0 +1,10 @@
+SELECT country, CAST(sales_rank AS INTEGER) AS sales_rank, customer_id, customer_number, total_sales FROM (
+    SELECT country, customer_id, customer_number, total_sales,
+           row_number() OVER (PARTITION BY country ORDER BY total_sales DESC NULLS LAST, customer_id) AS sales_rank
+    FROM (
+        SELECT c.country, c.customer_id, max(c.customer_number) AS customer_number,
+               CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+        FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+        GROUP BY 1, 2
+    )
+) WHERE sales_rank <= 10 ORDER BY country NULLS LAST, sales_rank
