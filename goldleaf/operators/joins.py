@@ -105,6 +105,11 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame | None:
     return hot if n else None
 
 
+#: Rows whose join key is NULL never match; they are spread over this many
+#: salt values so they do not all land in the task of the NULL key.
+NULL_KEY_SPLITS = 64
+
+
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "left", rows_per_task: int | None = None,
                 key_source: DataFrame | None = None) -> DataFrame:
@@ -112,8 +117,10 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 
     A hot key's left rows get a salt from a hash of the whole row (stable
     under task retries), and the right rows of that key are repeated once
-    per salt value.  Cold keys keep salt 0 and join as usual, so the result
-    equals the plain join.  The hot-key table is bounded and broadcast.
+    per salt value.  Left rows with a NULL key match nothing, so they get a
+    row-hash salt too and no right row is repeated for them.  Cold keys keep
+    salt 0 and join as usual, so the result equals the plain join.  The
+    hot-key table is bounded and broadcast.
 
     Hot keys are counted on ``key_source`` (default ``left``), which only
     needs the key column: when ``left`` is itself the output of a join, its
@@ -122,22 +129,25 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """
     per_task = rows_per_task or _setting(left, HOT_KEY_ROWS_KEY, HOT_KEY_ROWS)
     hot = hot_keys(key_source if key_source is not None else left, left_key, per_task)
-    cond = F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")
-    if hot is None:
-        joined = left.alias("_l").join(right.alias("_r"), cond, how)
-        return joined.select("_l.*", *[F.col(f"_r.{c}") for c in right.columns])
-    hot_l = F.broadcast(hot.withColumnRenamed(left_key, "_hk"))
-    hot_r = F.broadcast(hot.withColumnRenamed(left_key, "_hk"))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = (left.join(hot_l, F.col(left_key) == F.col("_hk"), "left")
-                   .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0))
-                               .otherwise(F.pmod(row_hash, F.col("_splits"))).cast("int"))
-                   .drop("_hk", "_splits"))
-    salted_right = (right.join(hot_r, F.col(right_key) == F.col("_hk"), "left")
-                    .withColumn("_salt", F.explode(F.sequence(
-                        F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - F.lit(1))))
-                    .drop("_hk", "_splits"))
-    cond = cond & (F.col("_l._salt") == F.col("_r._salt"))
+    null_salt = F.pmod(row_hash, F.lit(NULL_KEY_SPLITS))
+    if hot is None:
+        salted_left = left.withColumn(
+            "_salt", F.when(F.col(left_key).isNull(), null_salt).otherwise(F.lit(0)).cast("int"))
+        salted_right = right.withColumn("_salt", F.lit(0))
+    else:
+        hot_l = F.broadcast(hot.withColumnRenamed(left_key, "_hk"))
+        hot_r = F.broadcast(hot.withColumnRenamed(left_key, "_hk"))
+        salted_left = (left.join(hot_l, F.col(left_key) == F.col("_hk"), "left")
+                       .withColumn("_salt", F.when(F.col(left_key).isNull(), null_salt)
+                                   .when(F.col("_splits").isNull(), F.lit(0))
+                                   .otherwise(F.pmod(row_hash, F.col("_splits"))).cast("int"))
+                       .drop("_hk", "_splits"))
+        salted_right = (right.join(hot_r, F.col(right_key) == F.col("_hk"), "left")
+                        .withColumn("_salt", F.explode(F.sequence(
+                            F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - F.lit(1))))
+                        .drop("_hk", "_splits"))
+    cond = (F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")) & (F.col("_l._salt") == F.col("_r._salt"))
     joined = salted_left.alias("_l").join(salted_right.alias("_r"), cond, how)
     return joined.select(*[F.col(f"_l.{c}") for c in left.columns],
                          *[F.col(f"_r.{c}") for c in right.columns])

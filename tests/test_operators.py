@@ -145,3 +145,14 @@ def test_filter_in_list_empty_keeps_nothing(spark):
     df = spark.createDataFrame([("a",)], "k string")
     assert relational.filter_in_list(df, "k", []).count() == 0
     assert relational.filter_in_list(df, "k", ["a"]).count() == 1
+
+
+def test_salted_join_spreads_null_keys_and_keeps_them(spark):
+    left = [(None, i) for i in range(300)] + [(1, 1000), (2, 1001)]
+    right = [(1, "one"), (None, "never")]
+    ldf = spark.createDataFrame(left, "k long, i long")
+    rdf = spark.createDataFrame(right, "rk long, label string")
+    got = joins.salted_join(ldf, rdf, "k", "rk", "left", rows_per_task=10**6)
+    assert Counter(tuple(r) for r in got.collect()) == _plain_left(left, right, 0, 0)
+    salts = joins.salted_join(ldf, rdf, "k", "rk", "inner", rows_per_task=10**6)
+    assert salts.count() == 1
