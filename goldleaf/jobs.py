@@ -209,17 +209,16 @@ def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     parents = _silver(spark, source_dir, ["crm_cust_info", "crm_prd_info"], created_at=False)
-    return checks.quality_report(checks.bronze_suite(src, parents, as_of_date(spark)), "bronze")
+    return checks.bronze_report(src, parents, as_of_date(spark))
 
 
 def quality_report_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.quality_report(checks.silver_suite(_silver(spark, source_dir, created_at=False),
-                                                     as_of_date(spark)), "silver")
+    return checks.silver_report(_silver(spark, source_dir, created_at=False), as_of_date(spark))
 
 
 def quality_report_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, customers, products = _star(spark, source_dir)
-    return checks.quality_report(checks.gold_suite(customers, products, fact), "gold")
+    return checks.gold_report(customers, products, fact)
 
 
 def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:

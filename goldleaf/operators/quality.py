@@ -42,7 +42,7 @@ def check_whitespace(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> D
     for table, (df, cols) in tables.items():
         long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
             [], list(cols), "column_name", "value")
-        parts.append(long.where(F.col("value") != trim_spaces("value"))
+        parts.append(long.where(untrimmed("value"))
                      .select(F.lit(table).alias("table_name"), "column_name", "value"))
     return _union(parts)
 
@@ -70,11 +70,7 @@ def check_date_range(df: DataFrame, start: str, end: str, keep: Sequence[str]) -
 
 def check_date_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """Rows whose ``first`` value is greater than any of the ``later`` values."""
-    cond = None
-    for c in later:
-        term = F.col(first) > F.col(c)
-        cond = term if cond is None else cond | term
-    return df.where(F.coalesce(cond, F.lit(False)))
+    return df.where(misordered(first, later))
 
 
 def invalid_int_date(c, lo: int = 19000101, hi: int = 20500101) -> Column:
@@ -188,6 +184,44 @@ def count_rows(checks: Mapping[str, DataFrame], layer: str) -> DataFrame:
     return _union(parts)
 
 
+def untrimmed(c) -> Column:
+    """True for a non-NULL text value that differs from its trimmed value."""
+    col = _col(c)
+    return col.isNotNull() & (col != trim_spaces(col))
+
+
+def misordered(first, later: Sequence) -> Column:
+    """True when ``first`` is greater than any of ``later`` (NULL comparisons are false)."""
+    cond = None
+    for c in later:
+        term = F.coalesce(_col(first) > _col(c), F.lit(False))
+        cond = term if cond is None else cond | term
+    return cond
+
+
+def count_violations(layer: str, row_rules: Mapping[str, tuple[DataFrame, Mapping[str, Column]]],
+                     set_checks: Mapping[str, DataFrame], order: Sequence[str]) -> DataFrame:
+    """(layer, check_name, violations) for a suite, counting each table once.
+
+    ``row_rules`` maps a table to ``(df, {check_name: count expression})``:
+    every row-level rule of that table is a ``count_if`` in one aggregate, so
+    the table is scanned once for all of them.  A check may have count
+    expressions on several tables (they are added up).  ``set_checks`` are
+    checks that need a join, a grouping or a distinct; their result rows are
+    counted.  Rows come in ``order``.
+    """
+    parts = []
+    for df, rules in row_rules.values():
+        wide = df.agg(*[expr.cast("bigint").alias(name) for name, expr in rules.items()])
+        parts.append(wide.unpivot([], list(rules), "check_name", "violations"))
+    for name, df in set_checks.items():
+        parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+                     .select(F.lit(name).alias("check_name"), "violations"))
+    summed = _union(parts).groupBy("check_name").agg(F.sum("violations").cast("bigint").alias("violations"))
+    position = F.array_position(F.array(*[F.lit(n) for n in order]), F.col("check_name"))
+    return summed.orderBy(position).select(F.lit(layer).alias("layer"), "check_name", "violations")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -1,8 +1,10 @@
 """Data-quality suites of the sales warehouse.
 
 Each check is a function of DataFrames returning the offending rows, so it
-can be inspected on its own; ``bronze_suite``, ``silver_suite`` and
-``gold_suite`` gather a layer's checks and ``quality_report`` counts them.
+can be inspected on its own.  ``bronze_report``, ``silver_report`` and
+``gold_report`` count a layer's violations: row-level rules of one table are
+counted together in a single aggregate, and the checks that need a join, a
+grouping or a distinct are counted from their result rows.
 The bronze checks run on the landed source tables; the checks that need a
 parent (known products, customers) take it from the silver tables.
 """
@@ -173,42 +175,53 @@ def normalized_country_preview(locations: DataFrame) -> DataFrame:
     return Q.preview_normalized_domain(locations, normalize_country("cntry"), "cntry")
 
 
-def bronze_suite(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], as_of: _dt.date) -> dict[str, DataFrame]:
-    """The bronze checks: source tables, with silver tables as parents."""
+def _row_rules(tables: dict[str, DataFrame], layer: str) -> dict[str, tuple[DataFrame, dict]]:
+    """Row-level rules of a layer as count expressions, grouped by table."""
+    date_rule = ("invalid_order_dates", F.count_if(Q.invalid_int_date("sls_order_dt"))) if layer == "bronze" \
+        else ("missing_order_dates", F.count_if(F.col("sls_order_dt").isNull()))
+    rules = {t: (tables[t], {}) for t in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_px_cat_g1v2")}
+    for t, cols in TRIMMED_COLUMNS.items():
+        total = None
+        for c in cols:
+            term = F.count_if(Q.untrimmed(c))
+            total = term if total is None else total + term
+        rules[t][1]["untrimmed_values"] = total
+    cost = F.col("prd_cost")
+    rules["crm_prd_info"][1]["invalid_product_costs"] = F.count_if(cost.isNull() | (cost < 0))
+    rules["crm_prd_info"][1]["inverted_product_intervals"] = F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt"))
+    rules["crm_sales_details"][1][date_rule[0]] = date_rule[1]
+    rules["crm_sales_details"][1]["misordered_sales_dates"] = F.count_if(
+        Q.misordered("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]))
+    return rules
+
+
+def bronze_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], as_of: _dt.date) -> DataFrame:
+    """Violation counts of the bronze suite, scanning each table once for its row rules."""
     sales = bronze["crm_sales_details"]
-    return {
+    set_checks = {
         "duplicate_customer_ids": duplicate_customer_ids(bronze["crm_cust_info"]),
         "duplicate_product_ids": duplicate_product_ids(bronze["crm_prd_info"]),
         "duplicate_erp_customer_ids": duplicate_erp_customer_ids(bronze["erp_cust_az12"], bronze["erp_loc_a101"]),
-        "untrimmed_values": untrimmed_values(bronze),
-        "invalid_product_costs": invalid_product_costs(bronze["crm_prd_info"]),
-        "inverted_product_intervals": inverted_product_intervals(bronze["crm_prd_info"]),
         "unknown_product_sales": unknown_product_sales(sales, silver["crm_prd_info"]),
         "unknown_customer_sales": unknown_customer_sales(sales, silver["crm_cust_info"]),
-        "invalid_order_dates": invalid_order_dates(sales),
-        "misordered_sales_dates": misordered_sales_dates(sales),
         "inconsistent_sales_measures": inconsistent_sales_measures(sales),
         "unmatched_erp_customers": unmatched_erp_customers(bronze["erp_cust_az12"], bronze["erp_loc_a101"],
                                                            silver["crm_cust_info"]),
         "out_of_range_birth_dates": out_of_range_birth_dates(bronze["erp_cust_az12"], as_of),
         "uncategorized_products": uncategorized_products(bronze["crm_prd_info"], bronze["erp_px_cat_g1v2"]),
     }
+    return Q.count_violations("bronze", _row_rules(bronze, "bronze"), set_checks, BRONZE_CHECKS)
 
 
-def silver_suite(silver: dict[str, DataFrame], as_of: _dt.date) -> dict[str, DataFrame]:
-    """The same checks on the silver tables and their cleaned values and types."""
+def silver_report(silver: dict[str, DataFrame], as_of: _dt.date) -> DataFrame:
+    """Violation counts of the silver suite on cleaned values and types."""
     sales = silver["crm_sales_details"]
-    return {
+    set_checks = {
         "duplicate_customer_ids": duplicate_customer_ids(silver["crm_cust_info"]),
         "duplicate_product_ids": duplicate_product_ids(silver["crm_prd_info"]),
         "duplicate_erp_customer_ids": duplicate_erp_customer_ids(silver["erp_cust_az12"], silver["erp_loc_a101"]),
-        "untrimmed_values": untrimmed_values(silver),
-        "invalid_product_costs": invalid_product_costs(silver["crm_prd_info"]),
-        "inverted_product_intervals": inverted_product_intervals(silver["crm_prd_info"]),
         "unknown_product_sales": unknown_product_sales(sales, silver["crm_prd_info"]),
         "unknown_customer_sales": unknown_customer_sales(sales, silver["crm_cust_info"]),
-        "missing_order_dates": Q.check_not_null(sales, "sls_order_dt", ["sls_ord_num"]),
-        "misordered_sales_dates": misordered_sales_dates(sales),
         "inconsistent_sales_measures": inconsistent_sales_measures(sales),
         "unmatched_erp_customers": unmatched_erp_customers(silver["erp_cust_az12"], silver["erp_loc_a101"],
                                                            silver["crm_cust_info"]),
@@ -216,17 +229,23 @@ def silver_suite(silver: dict[str, DataFrame], as_of: _dt.date) -> dict[str, Dat
         "uncategorized_products": uncategorized_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"],
                                                          split=False),
     }
+    return Q.count_violations("silver", _row_rules(silver, "silver"), set_checks, SILVER_CHECKS)
 
 
-def gold_suite(customers: DataFrame, products: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+def gold_report(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     """Surrogate-key uniqueness of both dimensions and the fact's integrity."""
-    return {
+    set_checks = {
         "customer_key_unique": Q.check_unique_key(customers, "customer_key"),
         "product_key_unique": Q.check_unique_key(products, "product_key"),
         "fact_dimension_integrity": star_integrity_violations(fact, customers, products),
     }
+    return Q.count_violations("gold", {}, set_checks, list(set_checks))
 
 
-def quality_report(checks: dict[str, DataFrame], layer: str) -> DataFrame:
-    """(layer, check_name, violations) for a suite; violations never fail the job."""
-    return Q.count_rows(checks, layer)
+#: Checks of the bronze and silver reports, in report order.
+BRONZE_CHECKS = ["duplicate_customer_ids", "duplicate_product_ids", "duplicate_erp_customer_ids",
+                 "untrimmed_values", "invalid_product_costs", "inverted_product_intervals",
+                 "unknown_product_sales", "unknown_customer_sales", "invalid_order_dates",
+                 "misordered_sales_dates", "inconsistent_sales_measures", "unmatched_erp_customers",
+                 "out_of_range_birth_dates", "uncategorized_products"]
+SILVER_CHECKS = [("missing_order_dates" if c == "invalid_order_dates" else c) for c in BRONZE_CHECKS]
