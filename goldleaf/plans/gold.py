@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import master_fallback
-from goldleaf.operators.joins import bounded_broadcast, lookup_join, project_bounded
+from goldleaf.operators.joins import bounded_broadcast, lookup_join, project_bounded, proven_rows
 from goldleaf.operators.relational import current_versions
 from goldleaf.operators.windows import surrogate_key
 
@@ -30,6 +30,13 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
                 "due_date", "sales_amount", "quantity", "price"]
 
 
+def _reusable(dim: DataFrame) -> DataFrame:
+    """Cache a dimension proven small, since the fact lookup, the reports and
+    the checks of one job all read it.  Its keys follow a total order, so a
+    lost cache block is recomputed to the same rows."""
+    return dim.cache() if proven_rows(dim) is not None else dim
+
+
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension: one row per customer and matching ERP rows.
 
@@ -60,7 +67,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     )
     order = ["customer_id", "country", "gender", "birth_date", "customer_number", "first_name",
              "last_name", "marital_status", "create_date"]
-    return project_bounded(surrogate_key(rows, order, "customer_key"), *DIM_CUSTOMER_COLUMNS)
+    return _reusable(project_bounded(surrogate_key(rows, order, "customer_key"), *DIM_CUSTOMER_COLUMNS))
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -83,8 +90,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    return project_bounded(surrogate_key(rows, ["start_date", "product_number", "product_id"], "product_key"),
-                           *DIM_PRODUCT_COLUMNS)
+    return _reusable(project_bounded(
+        surrogate_key(rows, ["start_date", "product_number", "product_id"], "product_key"), *DIM_PRODUCT_COLUMNS))
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
