@@ -24,6 +24,7 @@ from goldleaf.plans import approx, checks, gold, refresh, reports, silver
 from goldleaf.plans.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from goldleaf.session import as_of_date, run_timestamp
 from goldleaf.sources.files import read_sources
+from goldleaf.operators.joins import reuse_if_small
 from goldleaf.sources.warehouse import Warehouse
 
 #: Raw product keys reviewed by ``product_end_date_preview`` by default.
@@ -206,14 +207,26 @@ def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
+#: Parent tables of the quality checks up to this many rows are cached for the job.
+REUSED_PARENT_MAX_ROWS = 200_000
+
+
+def _parents(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    out = dict(tables)
+    for name in ("crm_cust_info", "crm_prd_info"):
+        if name in out:
+            out[name] = reuse_if_small(out[name], REUSED_PARENT_MAX_ROWS)
+    return out
+
+
 def quality_report_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
-    parents = _silver(spark, source_dir, ["crm_cust_info", "crm_prd_info"], created_at=False)
+    parents = _parents(_silver(spark, source_dir, ["crm_cust_info", "crm_prd_info"], created_at=False))
     return checks.bronze_report(src, parents, as_of_date(spark))
 
 
 def quality_report_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.silver_report(_silver(spark, source_dir, created_at=False), as_of_date(spark))
+    return checks.silver_report(_parents(_silver(spark, source_dir, created_at=False)), as_of_date(spark))
 
 
 def quality_report_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -176,18 +176,22 @@ def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key)
 
     SQL semantics are kept exactly: when any parent key is NULL nothing is
     returned, and a NULL child key is returned only when the parent is
-    empty.  The NULL rules are evaluated as two scalar subqueries (each
-    computed once), and the membership test is an ordinary anti join on the
-    distinct parent keys: broadcast when their number is proven small, a
-    shuffle anti join otherwise (whose skewed child keys adaptive execution
-    splits), so the parent is never broadcast blindly.
+    empty.  Both NULL rules come from one scalar subquery (computed once),
+    and the membership test is an ordinary anti join on the
+    distinct parent keys.  No size check runs before the job: counting a
+    distinct aggregate would cost a full pass over the parent.  Instead
+    adaptive execution measures the parent keys' shuffle output and turns the
+    join into a broadcast when it is small, and splits skewed child keys when
+    it is not, so the parent is never broadcast blindly.
     """
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
     pk = F.col(parent_key) if isinstance(parent_key, str) else parent_key
     keys = parent.select(pk.alias("_pk"))
-    parent_has_null = keys.where(F.col("_pk").isNull()).exists()
-    parent_is_empty = ~keys.exists()
-    distinct_keys = bounded_broadcast(keys.where(F.col("_pk").isNotNull()).distinct())
+    stats = keys.agg(F.count_if(F.col("_pk").isNull()).alias("nulls"),
+                     F.count(F.lit(1)).alias("rows")).select(F.struct("nulls", "rows")).scalar()
+    parent_has_null = stats["nulls"] > 0
+    parent_is_empty = stats["rows"] == 0
+    distinct_keys = keys.where(F.col("_pk").isNotNull()).distinct()
     marked = child.withColumn("_ck", ck)
     missing = marked.join(distinct_keys, F.col("_ck") == F.col("_pk"), "left_anti")
     kept = missing.where(~parent_has_null & (F.col("_ck").isNotNull() | parent_is_empty))
@@ -200,3 +204,14 @@ def left_join_chain(df: DataFrame, others: Sequence[tuple[DataFrame, Column | st
     for other, on in others:
         out = out.join(other, on, "left")
     return out
+
+
+def reuse_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Cache ``df`` when it provably holds at most ``max_rows`` rows.
+
+    For small inputs that one job reads several times (parents of several
+    checks, dimensions).  Larger inputs are returned as they are.  Only use
+    it for deterministic results, so a lost cache block recomputes the same
+    rows.
+    """
+    return df.cache() if row_count_at_most(df, max_rows) is not None else df
