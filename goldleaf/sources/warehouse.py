@@ -17,6 +17,9 @@ from goldleaf.session import warehouse_root
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Catalog entries this process created: (application id, layer, table) -> location.
+_REGISTERED: dict[tuple[str, str, str], str] = {}
+
 
 class Warehouse:
     """Layered table storage under one root folder."""
@@ -56,12 +59,22 @@ class Warehouse:
         return int(obs.get["rows"])
 
     def _register(self, layer: str, name: str) -> None:
+        """Point ``layer.name`` at the table's folder.
+
+        A table this session already registered at the same folder only has its
+        cached file listing refreshed; otherwise the entry is recreated.
+        """
         if not self.register:
             return
+        key = (self.spark.sparkContext.applicationId, layer, name)
+        location = self.path(layer, name)
+        if _REGISTERED.get(key) == location and self.spark.catalog.tableExists(f"{layer}.{name}"):
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
+            return
         self._namespace(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(
-            f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
+        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}'")
+        _REGISTERED[key] = location
 
     def read(self, layer: str, name: str, schema: str | None = None) -> DataFrame:
         """Read a stored table (optionally with a declared schema)."""
