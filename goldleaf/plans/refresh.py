@@ -22,6 +22,7 @@ from goldleaf.plans.schemas import (
     SILVER_SCHEMAS,
     SOURCE_SCHEMAS,
     SOURCE_TABLES,
+    column_names,
 )
 from goldleaf.session import run_timestamp
 from goldleaf.sources.warehouse import LAYERS, Warehouse, audit_stamp
@@ -49,9 +50,8 @@ def land_bronze(wh: Warehouse, sources: Mapping[str, DataFrame],
 
 
 def read_layer(wh: Warehouse, layer: str, names: Iterable[str], schemas: Mapping[str, str]) -> dict[str, DataFrame]:
-    return {n: wh.read(layer, n) for n in names} if schemas is None else \
-        {n: wh.read(layer, n).select(*[f.name for f in T._parse_datatype_string(schemas[n]).fields])
-         for n in names}
+    """The stored tables of a layer, each reduced to its declared columns."""
+    return {n: wh.read(layer, n).select(*column_names(schemas[n])) for n in names}
 
 
 def refresh_silver(wh: Warehouse, as_of: _dt.date, created_at: _dt.datetime | None = None,

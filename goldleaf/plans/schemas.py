@@ -69,4 +69,5 @@ def struct_of(ddl: str) -> T.StructType:
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in struct_of(ddl).fields]
+    """Column names of a flat DDL column list, without needing a Spark session."""
+    return [part.split()[0] for part in ddl.split(",") if part.strip()]
