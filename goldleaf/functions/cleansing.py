@@ -7,7 +7,6 @@ reused by batch and streaming jobs alike.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from goldleaf import functions as G
 
@@ -114,7 +113,6 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(G.derived_price("s", "q", "p"), G.decode_codes("c", G.GENDER_CODES),
                      G.parse_int_date("s"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert F is not None
 
 
 def test_parse_int_date_agrees_with_the_calendar(spark):

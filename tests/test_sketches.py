@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from goldleaf import jobs
 from goldleaf.operators import sketches
-from goldleaf.plans import reports
 
 
 def _within(estimate, exact, rel=0.05):
@@ -76,4 +75,3 @@ def test_quantile_sketch_on_small_groups(spark):
     assert out["a"].lines == 100 and abs(out["a"].p50 - 50) <= 1 and abs(out["a"].p99 - 99) <= 1
     assert out["b"].lines == 0 and out["b"].p50 is None
     assert out["c"].p50 == 5
-    assert reports is not None
