@@ -198,6 +198,14 @@ def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key)
     return kept.drop("_ck")
 
 
+def star_join(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Inner join of a fact to a dimension on a surrogate key; orphan facts drop out.
+
+    The dimension is broadcast when its size is proven small.
+    """
+    return fact.join(bounded_broadcast(dim, max_broadcast_rows), key, "inner")
+
+
 def left_join_chain(df: DataFrame, others: Sequence[tuple[DataFrame, Column | str | list]]) -> DataFrame:
     """Left equi-join ``df`` to each ``(other, on)`` in turn; misses give NULLs."""
     out = df

@@ -71,6 +71,31 @@ def period_start(date_col, unit: str) -> Column:
     return F.trunc(_col(date_col), unit)
 
 
+def sum_by_period(df: DataFrame, date_col: str, unit: str, measures: Mapping[str, str],
+                  period_name: str = "period") -> DataFrame:
+    """``SUM`` of measures per period (first day of the ``unit``) holding a date.
+
+    Empty periods are not filled; NULL dates form one NULL period.
+    """
+    return group_sum(df.withColumn(period_name, period_start(date_col, unit)), [period_name], measures)
+
+
+def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Strip Unicode spaces from both ends of the given text columns."""
+    from goldleaf.functions import trim_spaces
+    return df.withColumns({c: trim_spaces(c) for c in cols})
+
+
+def split_composite_key(df: DataFrame, col: str, category_col: str = "cat_id") -> DataFrame:
+    """Split a composite product key into a category id and the product number.
+
+    ``category_col`` gets characters 1-5 with ``-`` turned into ``_``; ``col``
+    is replaced by the key from character 7 on.
+    """
+    from goldleaf.functions import category_id, product_number
+    return df.withColumns({category_col: category_id(col), col: product_number(col)})
+
+
 def distinct_rows(df: DataFrame, cols: Sequence) -> DataFrame:
     """``SELECT DISTINCT`` on columns or expressions."""
     return df.select(*[_col(c) for c in cols]).distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from goldleaf.plans import gold, silver
 from goldleaf.plans.schemas import (
+    CREATE_TIME_COLUMN,
     GOLD_SCHEMAS,
     LOAD_TIME_COLUMN,
     SILVER_SCHEMAS,
@@ -60,8 +61,9 @@ def refresh_silver(wh: Warehouse, as_of: _dt.date, created_at: _dt.datetime | No
     created_at = created_at or run_timestamp()
     bronze = bronze or read_layer(wh, "bronze", SOURCE_TABLES, SOURCE_SCHEMAS)
     wh.create_namespaces(["silver"])
-    tables = silver.build_silver(bronze, as_of, created_at)
-    return [(name, wh.replace_table(df, "silver", name)) for name, df in tables.items()]
+    tables = silver.build_silver(bronze, as_of, created_at=False)
+    return [(name, wh.typed_reload(df, "silver", name, SILVER_SCHEMAS[name], CREATE_TIME_COLUMN, created_at))
+            for name, df in tables.items()]
 
 
 def refresh_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = None) -> list[tuple[str, int]]:

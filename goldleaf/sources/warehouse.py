@@ -76,12 +76,31 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}'")
         _REGISTERED[key] = location
 
-    def read(self, layer: str, name: str, schema: str | None = None) -> DataFrame:
-        """Read a stored table (optionally with a declared schema)."""
+    def read(self, layer: str, name: str, schema: str | None = None, cols=None) -> DataFrame:
+        """Read a stored table, optionally with a declared schema or only some columns.
+
+        Selecting columns here lets the Parquet scan read just those columns.
+        """
         reader = self.spark.read.format("parquet")
         if schema:
             reader = reader.schema(schema)
-        return reader.load(self.path(layer, name))
+        df = reader.load(self.path(layer, name))
+        return df.select(*cols) if cols else df
+
+    def typed_reload(self, df: DataFrame, layer: str, name: str, schema: str,
+                     audit_column: str | None = None, at=None) -> int:
+        """Replace ``layer.name`` with ``df`` cast to a declared schema.
+
+        Columns are taken by name in the schema's order and cast to its types;
+        with ``audit_column`` every row also gets one creation time.  Returns
+        the rows written.
+        """
+        from pyspark.sql import types as T
+        fields = T._parse_datatype_string(schema).fields
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        if audit_column:
+            typed = audit_stamp(typed, audit_column, at, ntz=True)
+        return self.replace_table(typed, layer, name)
 
 
 def audit_stamp(df: DataFrame, column: str, at: _dt.datetime | None, ntz: bool = False) -> DataFrame:

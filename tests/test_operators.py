@@ -156,3 +156,18 @@ def test_salted_join_spreads_null_keys_and_keeps_them(spark):
     assert Counter(tuple(r) for r in got.collect()) == _plain_left(left, right, 0, 0)
     salts = joins.salted_join(ldf, rdf, "k", "rk", "inner", rows_per_task=10**6)
     assert salts.count() == 1
+
+
+def test_thin_dataframe_operators(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(" a ", "AC-HE-HL-U509-R", dt.date(2020, 1, 15), 5, 1),
+                                ("b", "AB", dt.date(2020, 1, 31), None, 2),
+                                (None, "XY-ZW-1", None, 7, 3)], "n string, k string, d date, v long, id long")
+    trimmed = {r.id: r.n for r in relational.trim_columns(df, ["n"]).collect()}
+    assert trimmed == {1: "a", 2: "b", 3: None}
+    split = {r.id: (r.cat_id, r.k) for r in relational.split_composite_key(df, "k").collect()}
+    assert split == {1: ("AC_HE", "HL-U509-R"), 2: ("AB", ""), 3: ("XY_ZW", "1")}
+    sums = {r.month: r.total for r in relational.sum_by_period(df, "d", "month", {"total": "v"}, "month").collect()}
+    assert sums == {dt.date(2020, 1, 1): 5, None: 7}
+    dim = spark.createDataFrame([(1, "x")], "id long, label string")
+    assert [(r.id, r.label) for r in joins.star_join(df, dim, "id").collect()] == [(1, "x")]
