@@ -361,10 +361,16 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # live in a folder of their own per (job, source) under the warehouse root,
 # so rerunning a job resumes from its recorded progress.
 
+#: Extract files taken per micro-batch; a backlog is worked off in several
+#: bounded batches.  Session key ``goldleaf.stream.maxFilesPerTrigger``.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, source_dir: str, job: str, name: str):
     from goldleaf.streaming.core import read_extract_stream, stream_home
     home = stream_home(spark, job, f"{source_dir.rstrip('/')}/{name}")
-    return read_extract_stream(spark, source_dir, SOURCE_SCHEMAS[name], f"{name}.parquet"), home
+    per_batch = int(spark.conf.get("goldleaf.stream.maxFilesPerTrigger", str(STREAM_FILES_PER_BATCH)))
+    return read_extract_stream(spark, source_dir, SOURCE_SCHEMAS[name], f"{name}.parquet", per_batch), home
 
 
 def sales_landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
