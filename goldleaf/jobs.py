@@ -200,6 +200,11 @@ def sales_by_category_and_month(spark: SparkSession, source_dir: str) -> DataFra
     return reports.sales_by_category_and_month(fact, products)
 
 
+def sales_by_customer_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, customers, _ = _star(spark, source_dir)
+    return reports.sales_by_customer_age_band(fact, customers)
+
+
 def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, customers, _ = _star(spark, source_dir)
     return reports.top_customers_by_country(fact, customers)

@@ -179,3 +179,44 @@ def top_customers_by_country(fact: DataFrame, customers: DataFrame, k: int = TOP
     out = ranked.select("country", F.col("sales_rank").cast("int").alias("sales_rank"), "customer_id",
                         "customer_number", "total_sales")
     return order_by(out, ["country", "sales_rank"])
+
+
+# Age bands of the customer-age report: (label, lowest age in years), ascending,
+# each band running up to the next band's lowest age.
+AGE_BANDS = [("under 25", 0), ("25-34", 25), ("35-44", 35), ("45-54", 45), ("55-64", 55), ("65 and over", 65)]
+#: Band of lines whose age is unknown (no birth or order date, or born after the order).
+UNKNOWN_AGE = "unknown"
+
+
+def age_in_years(birth, on) -> "F.Column":
+    """Completed years between a birth date and a later date."""
+    b, o = F.col(birth), F.col(on)
+    before_birthday = (F.month(o) < F.month(b)) | ((F.month(o) == F.month(b)) & (F.dayofmonth(o) < F.dayofmonth(b)))
+    return F.year(o) - F.year(b) - F.when(before_birthday, F.lit(1)).otherwise(F.lit(0))
+
+
+def sales_by_customer_age_band(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales, units and fact lines by the customer's age at the order date.
+
+    Facts are reduced per (customer key, order date) before the dimension
+    join, so a customer with many lines is one row per order day.  Lines
+    without a birth or order date, or dated before the birth, count as
+    ``unknown``; facts without a matching customer are left out.
+    """
+    reduced = (fact.where(F.col("customer_key").isNotNull())
+               .groupBy("customer_key", "order_date")
+               .agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_units"),
+                    F.count(F.lit(1)).alias("_lines")))
+    dim = project_bounded(customers, F.col("customer_key").alias("_ck"), "birth_date")
+    joined = reduced.join(bounded_broadcast(dim), reduced["customer_key"] == F.col("_ck"), "inner")
+    age = age_in_years("birth_date", "order_date")
+    band = F.when(age.isNull() | (age < 0), F.lit(UNKNOWN_AGE))
+    for label, low in reversed(AGE_BANDS):
+        band = band.when(age >= low, F.lit(label))
+    agg = (joined.withColumn("age_band", band)
+           .groupBy("age_band")
+           .agg(F.sum("_sales").alias("total_sales"), F.sum("_units").alias("total_quantity"),
+                F.sum("_lines").cast("bigint").alias("fact_lines")))
+    order = [label for label, _ in AGE_BANDS] + [UNKNOWN_AGE]
+    position = F.array_position(F.array(*[F.lit(x) for x in order]), F.col("age_band"))
+    return agg.orderBy(position).select("age_band", "total_sales", "total_quantity", "fact_lines")

@@ -1,0 +1,17 @@
+SELECT age_band, CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       count(*) AS fact_lines
+FROM (
+    SELECT f.sales_amount, f.quantity,
+           CASE WHEN age IS NULL OR age < 0 THEN 'unknown'
+                WHEN age >= 65 THEN '65 and over' WHEN age >= 55 THEN '55-64' WHEN age >= 45 THEN '45-54'
+                WHEN age >= 35 THEN '35-44' WHEN age >= 25 THEN '25-34' ELSE 'under 25' END AS age_band
+    FROM (
+        SELECT f.*, year(f.order_date) - year(c.birth_date)
+               - CASE WHEN month(f.order_date) < month(c.birth_date)
+                        OR (month(f.order_date) = month(c.birth_date) AND day(f.order_date) < day(c.birth_date))
+                      THEN 1 ELSE 0 END AS age
+        FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+    ) f
+)
+GROUP BY age_band
+ORDER BY list_position(['under 25', '25-34', '35-44', '45-54', '55-64', '65 and over', 'unknown'], age_band)

@@ -134,3 +134,20 @@ def test_parse_int_date_agrees_with_the_calendar(spark):
     df = spark.createDataFrame([(v,) for v in values], "v long")
     got = df.select("v", G.parse_int_date("v", strict=False).alias("d")).collect()
     assert {r.v: r.d for r in got} == {v: expected(v) for v in values}
+
+
+def test_age_in_years_matches_calendar_arithmetic(spark):
+    import random
+    from goldleaf.plans.reports import age_in_years
+    rng = random.Random(4)
+    pairs = [(D(2000, 2, 29), D(2001, 2, 28)), (D(2000, 2, 29), D(2001, 3, 1)), (D(1990, 5, 10), D(2020, 5, 10)),
+             (D(1990, 5, 10), D(2020, 5, 9)), (D(2020, 1, 1), D(2019, 12, 31))]
+    pairs += [(D(1920, 1, 1) + dt.timedelta(days=rng.randint(0, 36000)),
+               D(1990, 1, 1) + dt.timedelta(days=rng.randint(0, 15000))) for _ in range(2000)]
+
+    def expected(b, o):
+        return o.year - b.year - ((o.month, o.day) < (b.month, b.day))
+
+    df = spark.createDataFrame(pairs, "b date, o date")
+    got = [r[0] for r in df.select(age_in_years("b", "o")).collect()]
+    assert got == [expected(b, o) for b, o in pairs]

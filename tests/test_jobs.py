@@ -13,7 +13,7 @@ STATEMENT_JOBS = [
     "monthly_sales_trend", "yearly_sales_trend", "sales_by_country_and_month",
     "revenue_by_category_and_subcategory", "sales_by_country_and_category", "sales_by_product_line",
     "sales_by_gender_and_marital_status", "customer_sales_totals", "product_sales_totals", "order_totals",
-    "sales_by_category_and_month", "top_customers_by_country",
+    "sales_by_category_and_month", "top_customers_by_country", "sales_by_customer_age_band",
     "duplicate_customer_ids", "duplicate_product_ids", "duplicate_erp_customer_ids", "untrimmed_values",
     "domain_profile", "invalid_product_costs", "inverted_product_intervals", "misordered_sales_dates",
     "invalid_order_dates", "missing_order_dates", "out_of_range_birth_dates", "unknown_product_sales",
@@ -30,7 +30,8 @@ SILVER_JOBS = ["silver_customers", "silver_products", "silver_sales", "silver_de
 CUSTOMER_TIE_JOBS = {"silver_customers", "dim_customers", "fact_sales", "sales_by_country",
                      "sales_by_country_and_month", "sales_by_country_and_category",
                      "sales_by_gender_and_marital_status", "star_integrity_violations",
-                     "customer_sales_totals", "fact_grain_violations", "top_customers_by_country"}
+                     "customer_sales_totals", "fact_grain_violations", "top_customers_by_country",
+                     "sales_by_customer_age_band"}
 
 
 def reference(name):
