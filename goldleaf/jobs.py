@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goldleaf.plans import approx, checks, gold, refresh, reports, silver
 from goldleaf.plans.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from goldleaf.session import as_of_date, run_timestamp
-from goldleaf.sources.files import read_sources
+from goldleaf.sources.files import read_sources, spread_narrow_input
 from goldleaf.operators.joins import reuse_if_small
 from goldleaf.sources.warehouse import Warehouse
 
@@ -31,13 +31,27 @@ from goldleaf.sources.warehouse import Warehouse
 PREVIEW_PRODUCT_KEYS = ("AC-HE-HL-U509-R", "AC-HE-HL-U509")
 
 
-def sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
-    """The raw extracts of ``source_dir``, read with their declared schemas."""
-    return read_sources(spark, source_dir, SOURCE_SCHEMAS, names)
+#: Extracts large enough to spread over the cluster when they arrive in too
+#: few partitions: the order lines grow with the business.
+SPREAD_TABLES = ("crm_sales_details",)
 
 
-def _silver(spark, source_dir, names=None, created_at=None) -> dict[str, DataFrame]:
-    src = sources(spark, source_dir, names)
+def sources(spark: SparkSession, source_dir: str, names=None, spread: bool = False) -> dict[str, DataFrame]:
+    """The raw extracts of ``source_dir``, read with their declared schemas.
+
+    With ``spread`` (used by the jobs that write every row), an order-line
+    extract arriving in too few partitions is spread over the cluster first;
+    aggregating jobs skip it, since their partial aggregates already shrink
+    the rows inside the scanning task.
+    """
+    tables = read_sources(spark, source_dir, SOURCE_SCHEMAS, names)
+    if not spread:
+        return tables
+    return {n: spread_narrow_input(df) if n in SPREAD_TABLES else df for n, df in tables.items()}
+
+
+def _silver(spark, source_dir, names=None, created_at=None, spread: bool = False) -> dict[str, DataFrame]:
+    src = sources(spark, source_dir, names, spread)
     as_of = as_of_date(spark)
     builders = {
         "crm_cust_info": lambda df: silver.silver_customers(df, created_at),
@@ -68,7 +82,7 @@ def _star(spark, source_dir):
 def bronze_ingest(spark: SparkSession, source_dir: str, loaded_at=None) -> DataFrame:
     """Land the six extracts unchanged as bronze tables; (table_name, rows)."""
     wh = Warehouse(spark)
-    counts = refresh.land_bronze(wh, sources(spark, source_dir), loaded_at)
+    counts = refresh.land_bronze(wh, sources(spark, source_dir, spread=True), loaded_at)
     return refresh.counts_frame(spark, counts)
 
 
@@ -76,14 +90,14 @@ def silver_refresh(spark: SparkSession, source_dir: str, created_at=None) -> Dat
     """Rebuild the six silver tables from the sources as landed in bronze."""
     wh = Warehouse(spark)
     counts = refresh.refresh_silver(wh, as_of_date(spark), created_at or run_timestamp(),
-                                    bronze=sources(spark, source_dir))
+                                    bronze=sources(spark, source_dir, spread=True))
     return refresh.counts_frame(spark, counts)
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the gold star schema from the silver tables built from the sources."""
     wh = Warehouse(spark)
-    counts = refresh.refresh_gold(wh, _silver(spark, source_dir, created_at=False))
+    counts = refresh.refresh_gold(wh, _silver(spark, source_dir, created_at=False, spread=True))
     return refresh.counts_frame(spark, counts)
 
 
@@ -91,7 +105,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, layers=("bronze", "s
                       loaded_at=None, created_at=None) -> DataFrame:
     """Full rebuild, bronze then silver then gold; (layer, table_name, rows)."""
     wh = Warehouse(spark)
-    counts = refresh.refresh_warehouse(wh, sources(spark, source_dir), layers, as_of_date(spark),
+    counts = refresh.refresh_warehouse(wh, sources(spark, source_dir, spread=True), layers, as_of_date(spark),
                                        loaded_at, created_at)
     return refresh.counts_frame(spark, counts, with_layer=True)
 

@@ -18,6 +18,18 @@ def read_sources(spark: SparkSession, directory: str, schemas: dict[str, str],
     return {n: read_parquet_table(spark, directory, n, schemas[n]) for n in names}
 
 
+def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` when it arrives in fewer partitions than the cluster's parallelism.
+
+    An extract stored as one large row group is read by a single task, and so
+    would be every narrow step after it (parsing, repairs, writes).  Large
+    inputs of many files already have enough partitions and are returned
+    unchanged, so this adds a shuffle only where it buys parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 # Options of the delimited extracts: header row, comma separator, fields that
 # hold a separator, quote or line break are double-quoted with inner quotes
 # doubled, dates as yyyy-mm-dd, and an empty field means NULL.
