@@ -206,8 +206,12 @@ def star_join(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int
     return fact.join(bounded_broadcast(dim, max_broadcast_rows), key, "inner")
 
 
-def left_join_chain(df: DataFrame, others: Sequence[tuple[DataFrame, Column | str | list]]) -> DataFrame:
-    """Left equi-join ``df`` to each ``(other, on)`` in turn; misses give NULLs."""
+def enrich_left(df: DataFrame, others: Sequence[tuple[DataFrame, Column | str | list]]) -> DataFrame:
+    """Left equi-join ``df`` to each ``(other, on)`` in turn.
+
+    A miss gives NULLs and a repeated key on the other side multiplies rows.
+    Joins on the same key reuse one shuffle of ``df``.
+    """
     out = df
     for other, on in others:
         out = out.join(other, on, "left")

@@ -106,6 +106,15 @@ def check_foreign_key(child: DataFrame, key, parent: DataFrame, parent_key) -> D
     return not_in_anti_join(child, key, parent, parent_key)
 
 
+def check_normalized_key(child: DataFrame, key_expr: Column, parent: DataFrame, parent_key,
+                         name: str = "cid") -> DataFrame:
+    """Child rows whose key, once normalized by ``key_expr``, is ``NOT IN`` the parent keys.
+
+    The normalized key is kept as column ``name`` beside the child's columns.
+    """
+    return not_in_anti_join(child.withColumn(name, key_expr), name, parent, parent_key)
+
+
 def check_measure_consistency(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Distinct (amount, quantity, price) triples that disagree, with proposed repairs.
 

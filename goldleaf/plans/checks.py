@@ -116,9 +116,8 @@ def unmatched_erp_customers(demographics: DataFrame, locations: DataFrame,
     parts = []
     for name, df, conform in (("erp_cust_az12", demographics, conformed_demographic_id),
                               ("erp_loc_a101", locations, conformed_location_id)):
-        child = df.select(F.lit(name).alias("source_table"), F.col("cid").alias("raw_cid"),
-                          conform("cid").alias("cid"))
-        parts.append(Q.check_foreign_key(child, "cid", silver_customers, "cst_key"))
+        child = df.select(F.lit(name).alias("source_table"), F.col("cid").alias("raw_cid"))
+        parts.append(Q.check_normalized_key(child, conform("raw_cid"), silver_customers, "cst_key", "cid"))
     return parts[0].unionByName(parts[1])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import master_fallback
-from goldleaf.operators.joins import bounded_broadcast, lookup_join, project_bounded, proven_rows
+from goldleaf.operators.joins import bounded_broadcast, enrich_left, lookup_join, project_bounded, proven_rows
 from goldleaf.operators.relational import current_versions
 from goldleaf.operators.windows import surrogate_key
 
@@ -52,8 +52,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     ca = demographics.select(F.col("cid").alias("_ca_cid"), F.col("bdate").alias("_ca_bdate"),
                              F.col("gen").alias("_ca_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"), F.col("cntry").alias("_loc_cntry"))
-    merged = (ci.join(ca, ci["cst_key"] == ca["_ca_cid"], "left")
-              .join(loc, ci["cst_key"] == loc["_loc_cid"], "left"))
+    merged = enrich_left(ci, [(ca, ci["cst_key"] == ca["_ca_cid"]), (loc, ci["cst_key"] == loc["_loc_cid"])])
     rows = merged.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
