@@ -9,11 +9,15 @@ the session's business date (``goldleaf.session.as_of_date``).
 Job groups:
 
 * landing and refresh  - bronze_ingest, silver_refresh, gold_refresh,
-  warehouse_refresh
+  warehouse_refresh (CSV extracts: ``goldleaf.plans.extracts``)
 * silver and gold tables - silver_*, dim_customers, dim_products, fact_sales
-* reports              - sales_by_country, revenue_by_category, ...
-* quality              - quality_report_*, and one job per check
+* reports              - sales_by_country, revenue_by_category, monthly and
+  yearly trends, breakdowns by country, category, product line and
+  demographics, customer/product/order totals, top customers per country,
+  sales by customer age band
+* quality              - quality_report_*, one job per check, and previews
 * approximate reports  - approx_*, sales_amount_quantiles_by_category
+* streaming            - *_stream jobs and fact_sales_incremental
 """
 
 from __future__ import annotations
