@@ -178,11 +178,13 @@ def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key)
     returned, and a NULL child key is returned only when the parent is
     empty.  Both NULL rules come from one scalar subquery (computed once),
     and the membership test is an ordinary anti join on the
-    distinct parent keys.  No size check runs before the job: counting a
-    distinct aggregate would cost a full pass over the parent.  Instead
-    adaptive execution measures the parent keys' shuffle output and turns the
-    join into a broadcast when it is small, and splits skewed child keys when
-    it is not, so the parent is never broadcast blindly.
+    distinct parent keys.  When the parent already has a proven row bound
+    within the broadcast limit, its keys are broadcast and the child is not
+    shuffled at all.  Otherwise no size check runs before the job (counting a
+    distinct aggregate would cost a full pass over the parent); adaptive
+    execution measures the parent keys' shuffle output, turns the join into a
+    broadcast when it is small and splits skewed child keys when it is not,
+    so the parent is never broadcast blindly.
     """
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
     pk = F.col(parent_key) if isinstance(parent_key, str) else parent_key
@@ -192,6 +194,9 @@ def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key)
     parent_has_null = stats["nulls"] > 0
     parent_is_empty = stats["rows"] == 0
     distinct_keys = keys.where(F.col("_pk").isNotNull()).distinct()
+    bound = proven_rows(parent)
+    if bound is not None and bound <= _setting(parent, BROADCAST_MAX_ROWS_KEY, BROADCAST_MAX_ROWS):
+        distinct_keys = F.broadcast(distinct_keys)
     marked = child.withColumn("_ck", ck)
     missing = marked.join(distinct_keys, F.col("_ck") == F.col("_pk"), "left_anti")
     kept = missing.where(~parent_has_null & (F.col("_ck").isNotNull() | parent_is_empty))
