@@ -7,20 +7,64 @@ DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm.exact_dedup import exact_duplicates
-from goldleaf.llm.text import one_space, text_of
+from goldleaf.llm.packing import pack_sequences
+from goldleaf.llm.text import one_space, stored, text_of
+from goldleaf.llm.tokens import count_tokens, token_pieces
+from goldleaf.session import checkpoint_dir
+
+#: Session key naming the folder of token counts kept from run to run.  When
+#: unset, a run starts with an empty folder of its own.
+TOKEN_CACHE_KEY = "goldleaf.tokens.cache"
+
+#: Tokens of one training sequence, and the id that ends a document.
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+
+#: Documents over this many tokens are flagged.
+TOKEN_LIMIT = 512
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the limit."""
+    cache = spark.conf.get(TOKEN_CACHE_KEY, None) or f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    docs = _documents(spark, folder).select(
+        "doc_id", "text", F.octet_length(text_of("text")).cast("long").alias("n_bytes"))
+    return count_tokens(docs, _tokenizer(), cache, carry=["n_bytes"]).withColumn(
+        "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents of equal text, with the digest of each normalised text."""
     docs = _documents(spark, folder).select(
         "doc_id", "text", F.sha2(one_space(text_of("text")), 256).alias("text_sha256"))
     return exact_duplicates(docs, carry=["text_sha256"]).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Pack documents into training sequences; ids appear as a checksum per piece."""
+    pieces = token_pieces(docs, _tokenizer(), SEQUENCE_TOKENS, END_ID)
+    pieces = stored(pieces.select("doc_id", "piece", "start", "length",
+                                  F.crc32("ids").alias("ids_crc32")), "token-pieces")
+    carried = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    return pack_sequences(pieces, SEQUENCE_TOKENS, carried)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens."""
+    return pack_documents(_documents(spark, folder))
