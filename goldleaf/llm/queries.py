@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.llm.exact_dedup import exact_duplicates
 from goldleaf.llm.packing import pack_sequences
+from goldleaf.llm.simhash import near_duplicates
 from goldleaf.llm.text import one_space, stored, text_of
 from goldleaf.llm.tokens import count_tokens, token_pieces
 from goldleaf.session import checkpoint_dir
@@ -30,6 +31,10 @@ END_ID = 2
 #: Documents over this many tokens are flagged.
 TOKEN_LIMIT = 512
 
+#: Near duplicates: words of a shingle, and bits in which fingerprints may differ.
+SHINGLE_WORDS = 3
+MAX_BITS = 3
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -68,3 +73,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     return pack_documents(_documents(spark, folder))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints over three-word shingles nearly agree."""
+    return near_duplicates(_documents(spark, folder), SHINGLE_WORDS, MAX_BITS)
