@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from goldleaf.llm.exact_dedup import exact_duplicates
 from goldleaf.llm.packing import pack_sequences
+from goldleaf.llm.perplexity import classify_quality
+from goldleaf.llm.quality_rules import apply_quality_rules
 from goldleaf.llm.simhash import near_duplicates
 from goldleaf.llm.text import one_space, stored, text_of
 from goldleaf.llm.tokens import count_tokens, token_pieces
@@ -40,6 +42,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that reviewers judged to be of good quality."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
+
+
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -78,3 +85,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose fingerprints over three-word shingles nearly agree."""
     return near_duplicates(_documents(spark, folder), SHINGLE_WORDS, MAX_BITS)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its shape and by how much it reads like trusted text."""
+    return apply_quality_rules(_documents(spark, folder), trusted_documents(spark, folder))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its perplexity under a model of trusted text."""
+    return classify_quality(_documents(spark, folder), trusted_documents(spark, folder))

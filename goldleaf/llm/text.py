@@ -38,3 +38,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sampled_ids(rows: DataFrame, id_col: str, limit: int) -> DataFrame:
+    """About ``limit`` of the distinct ids at most, all of them if there are fewer.
+
+    Ids are chosen by their hash, so the same table always gives the same
+    sample.  Returns one column, ``id``; NULL ids are left out.
+    """
+    ids = rows.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
+    share = min(1.0, limit / max(1, ids.count()))
+    return ids.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < round(share * (1 << 30)))
