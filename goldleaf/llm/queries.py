@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm.exact_dedup import exact_duplicates
+from goldleaf.llm.language_id import identify_languages
 from goldleaf.llm.packing import pack_sequences
 from goldleaf.llm.perplexity import classify_quality
 from goldleaf.llm.quality_rules import apply_quality_rules
@@ -37,6 +38,9 @@ TOKEN_LIMIT = 512
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 
+#: One document in so many is held out when languages are learned.
+LANGUAGE_FOLDS = 5
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -95,3 +99,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its perplexity under a model of trusted text."""
     return classify_quality(_documents(spark, folder), trusted_documents(spark, folder))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a fifth of them is held out from learning."""
+    docs = _documents(spark, folder)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS
+    found = identify_languages(docs, docs.where(fold != 0))
+    return found.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
