@@ -9,12 +9,10 @@ score is the mean log ratio of its n-grams, so length does not matter.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.llm.text import one_space, sampled_ids, text_of
+from goldleaf.llm.text import let, one_space, sampled_ids, text_of
 
 #: Buckets of the two multinomials; their log ratios are broadcast (16 bytes each).
 BUCKETS = 1 << 14
@@ -33,11 +31,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to ``value``, which is computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.trim(one_space(text)), " "), lambda word: word != "")
 
@@ -57,7 +50,7 @@ def _repeated_words(windows: Column) -> Column:
             lambda done: done["n"])
 
     order = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(order, covered))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(order, covered))
 
 
 def _buckets(words: Column, buckets: int) -> Column:
@@ -79,12 +72,12 @@ def text_shape(text: Column) -> Column:
     windows = lambda words: F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    return _let(_words(text), lambda words: F.struct(
+    return let(_words(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
-        _let(windows(words), _repeated_words).cast("long").alias("n_repeat_words"),
+        let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
+        let(windows(words), _repeated_words).cast("long").alias("n_repeat_words"),
         words.alias("words")))
 
 
@@ -97,7 +90,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     """
     ids = F.broadcast(sampled_ids(trusted, id_col, trusted_documents).withColumn("target", F.lit(1)))
     marked = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("body")).join(ids, "id", "left")
-    grams = marked.select("target", F.explode(_let(_words(F.col("body")), lambda w: _buckets(w, buckets))).alias("bucket"))
+    grams = marked.select("target", F.explode(let(_words(F.col("body")), lambda w: _buckets(w, buckets))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("target").alias("target"))
     totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
     share = lambda n, total: (F.col(n) + SMOOTHING) / (F.col(total) + SMOOTHING * buckets)
@@ -123,7 +116,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_
     shaped = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                          text_shape(text_of(text_col)).alias("s"))
     grams = shaped.select("row", "id", *[F.col(f"s.{c}") for c in shape],
-                          F.explode_outer(_let(F.col("s.words"), lambda w: _buckets(w, buckets))).alias("bucket"))
+                          F.explode_outer(let(F.col("s.words"), lambda w: _buckets(w, buckets))).alias("bucket"))
     scored = (grams.join(ratios, "bucket", "left").groupBy("row", "id", *shape)
               .agg(F.avg("log_ratio").alias("score")))
     failed = (F.col("n_words") < MIN_WORDS) | (

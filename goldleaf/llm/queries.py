@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm.exact_dedup import exact_duplicates
 from goldleaf.llm.language_id import identify_languages
+from goldleaf.llm.mixing import mix_documents
 from goldleaf.llm.packing import pack_sequences
 from goldleaf.llm.perplexity import classify_quality
 from goldleaf.llm.quality_rules import apply_quality_rules
+from goldleaf.llm.secrets import KINDS, find_secrets
 from goldleaf.llm.simhash import near_duplicates
 from goldleaf.llm.text import one_space, stored, text_of
 from goldleaf.llm.tokens import count_tokens, token_pieces
@@ -41,6 +44,9 @@ MAX_BITS = 3
 #: One document in so many is held out when languages are learned.
 LANGUAGE_FOLDS = 5
 
+#: How far the mixture flattens each dimension (1: natural shares, 0: equal ones).
+MIXING_POWERS = {"source": 0.8, "lang": 0.8, "topic": 1.0}
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -107,3 +113,38 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS
     found = identify_languages(docs, docs.where(fold != 0))
     return found.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document, listed as ``kind:start:end``."""
+    base = {kind.name: place for place, kind in enumerate(KINDS) if kind.name in ("assign", "access", "hex")}
+    names = F.array(*[F.lit(kind.name) for kind in KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == place)).cast("long").alias(f"n_{name}")
+              for name, place in base.items()]
+    known = F.filter("spans", lambda s: s["kind"].isin(*base.values()))
+    return find_secrets(_documents(spark, folder)).select(
+        "doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def _topic(text: Column) -> Column:
+    """What a text is about, as far as plain marks tell."""
+    return (F.when(text.rlike(r"(?i)all rights reserved|copyright|licen[cs]ed? under"), "legal")
+            .when(text.rlike(r"[\w.+-]+@[\w-]+\.\w+|\+\d[\d ()-]{8,}"), "contact")
+            .otherwise("general"))
+
+
+def mix(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Balance documents over sources, languages and topics; words and marks count as tokens."""
+    text = text_of("text")
+    return mix_documents(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": _topic(text)},
+                         F.regexp_count(text, F.lit(r"\w+|[^\w\s]+")), MIXING_POWERS, carry=carry)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample documents so that sources, languages and topics reach their target shares."""
+    return mix(_documents(spark, folder))

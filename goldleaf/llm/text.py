@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def text_of(name: str) -> Column:
     """The text column, NULL read as empty."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
