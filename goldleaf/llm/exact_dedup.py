@@ -41,11 +41,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per input row: ``id_col``, the ``carry`` columns,
     ``keep_id`` (smallest id of the group), ``group_size`` (its rows) and
-    ``kept`` (whether this row's id is the one that stays).
+    ``kept`` (whether this is the row that stays).
 
-    A NULL text equals an empty one.  Rows that repeat an id together with its
-    text are one document: they share the decision.  A NULL id never wins over
-    another id; a group of NULL ids only keeps them all.
+    A NULL text equals an empty one.  Of rows that repeat the kept id with its
+    text, one stays.  A NULL id never wins over another id.
     """
     length_slot = F.pmod(F.xxhash64("length"), F.lit(slots))
     prefix_slot = F.pmod(F.xxhash64("length", "prefix"), F.lit(slots))
@@ -67,16 +66,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 .withColumn("survives", F.coalesce("survives", F.lit(False)))
                 .withColumn("digest", F.when(F.col("survives"), F.sha2("body", 256))
                             .otherwise(F.hex(F.xxhash64("id"))))
+                .withColumn("row", F.monotonically_increasing_id())
                 .drop("body", "length", "prefix", "slot"))
     digested = stored(digested, "text-digests")
 
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
     groups = (digested.where("survives").groupBy("digest")
-              .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
-    labelled = digested.join(groups, "digest", "left")
+              .agg(first.alias("keep"), F.count("*").alias("group_size")).where("group_size > 1"))
+    labelled = digested.alias("digested").join(groups, "digest", "left")
     return labelled.select(
         F.col("id").alias(id_col),
         *[F.col(f"carry_{i}").alias(c) for i, c in enumerate(carry)],
-        F.coalesce("keep_id", "id").alias("keep_id"),
+        F.coalesce("keep.id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"))
+        F.coalesce(F.col("digested.row") == F.col("keep.row"), F.lit(True)).alias("kept"))
