@@ -9,12 +9,13 @@ score is the mean log ratio of its n-grams, so length does not matter.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.llm.text import let, one_space, sampled_ids, text_of
 
-#: Buckets of the two multinomials; their log ratios are broadcast (16 bytes each).
+#: Buckets of the two multinomials; their log ratios travel with the plan.
 BUCKETS = 1 << 14
 
 #: Trusted documents the target side learns from, at most (8 bytes each, broadcast).
@@ -82,22 +83,22 @@ def text_shape(text: Column) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               buckets: int = BUCKETS, trusted_documents: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """The log ratio of trusted to raw probability of each ``bucket`` in use.
+               buckets: int = BUCKETS, trusted_documents: int = TRUSTED_DOCUMENTS) -> np.ndarray:
+    """The log ratio of trusted to raw probability of each bucket.
 
     ``trusted`` lists the ids of trusted documents.  Without any, every ratio
-    is zero.  Buckets that no text uses have no row.
+    is zero.
     """
     ids = F.broadcast(sampled_ids(trusted, id_col, trusted_documents).withColumn("target", F.lit(1)))
     marked = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("body")).join(ids, "id", "left")
     grams = marked.select("target", F.explode(let(_words(F.col("body")), lambda w: _buckets(w, buckets))).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("target").alias("target"))
-    totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
-    share = lambda n, total: (F.col(n) + SMOOTHING) / (F.col(total) + SMOOTHING * buckets)
-    ratio = F.when(F.col("all_target") > 0, F.log(share("target", "all_target") / share("raw", "all_raw")))
-    return counts.withColumns({"all_raw": totals.select("all_raw").scalar(),
-                               "all_target": totals.select("all_target").scalar()}
-                              ).select("bucket", F.coalesce(ratio, F.lit(0.0)).alias("log_ratio"))
+    counts = np.zeros((2, buckets))
+    for row in grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("target").alias("target")).collect():
+        counts[:, row["bucket"]] = row["target"], row["raw"]
+    if not counts[0].any():
+        return np.zeros(buckets)
+    target, raw = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=1, keepdims=True)
+    return np.log(target / raw)
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
@@ -111,14 +112,12 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_
     ``trusted`` holds the ids of documents known to be good; with none at all
     only the shape rules decide.
     """
-    ratios = F.broadcast(log_ratios(docs, trusted, id_col, text_col, buckets))
+    ratios = F.lit(log_ratios(docs, trusted, id_col, text_col, buckets))
+    mean_ratio = let(_buckets(F.col("shape.words"), buckets), lambda grams: F.aggregate(
+        grams, F.lit(0.0), lambda total, bucket: total + F.get(ratios, bucket)) / F.size(grams))
+    scored = docs.select(F.col(id_col).alias("id"), text_shape(text_of(text_col)).alias("shape")).select(
+        "id", "shape.*", F.when(F.col("shape.n_words") > 0, mean_ratio).alias("score"))
     shape = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    shaped = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                         text_shape(text_of(text_col)).alias("s"))
-    grams = shaped.select("row", "id", *[F.col(f"s.{c}") for c in shape],
-                          F.explode_outer(let(F.col("s.words"), lambda w: _buckets(w, buckets))).alias("bucket"))
-    scored = (grams.join(ratios, "bucket", "left").groupBy("row", "id", *shape)
-              .agg(F.avg("log_ratio").alias("score")))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return scored.select(F.col("id").alias(id_col), *shape, failed.alias("base_failed"), "score",
