@@ -158,7 +158,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     kind = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                         text_of(text_col).alias("body"))
-    ids = trusted.select(F.col(id_col).alias("id")).distinct()
+    # Trusted ids grow with the corpus, so they meet the texts in a shuffle, never in a broadcast.
+    ids = trusted.select(F.col(id_col).alias("id")).distinct().hint("merge")
     model = spark.sparkContext.broadcast(train(texts.join(ids, "id", "left_semi").select("body")))
     scores = stored(texts.mapInArrow(_scorer(model), f"id {kind}, lang string, n_chars long, log_likelihood double"),
                     "log-likelihoods")
