@@ -18,7 +18,9 @@ from goldleaf.llm.text import stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the dropped ids, which grow with the corpus and are never broadcast."""
+    dropped = dropped.select("doc_id").distinct().hint("merge")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def _whole_rows(docs: DataFrame, *needed: str) -> DataFrame:

@@ -72,7 +72,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
     groups = (digested.where("survives").groupBy("digest")
-              .agg(first.alias("keep"), F.count("*").alias("group_size")).where("group_size > 1"))
+              .agg(first.alias("keep"), F.count("*").alias("group_size")).where("group_size > 1").hint("merge"))
     labelled = digested.alias("digested").join(groups, "digest", "left")
     return labelled.select(
         F.col("id").alias(id_col),
