@@ -20,6 +20,7 @@ from goldleaf.llm.mixing import mix_documents
 from goldleaf.llm.packing import pack_sequences
 from goldleaf.llm.perplexity import classify_quality
 from goldleaf.llm.quality_rules import apply_quality_rules
+from goldleaf.llm.repeated_passages import remove_repeated_passages
 from goldleaf.llm.secrets import KINDS, find_secrets
 from goldleaf.llm.simhash import near_duplicates
 from goldleaf.llm.text import one_space, stored, text_of
@@ -148,3 +149,10 @@ def mix(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target shares."""
     return mix(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 100 bytes or more that occur earlier in the corpus."""
+    cut = remove_repeated_passages(_documents(spark, folder))
+    return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
