@@ -64,7 +64,7 @@ def codewords(languages: int) -> np.ndarray:
     while len(matrix) < max(8, languages):
         matrix = np.block([[matrix, matrix], [matrix, -matrix]])
     words = matrix[:languages]
-    return words[:, (words != words[0]).any(axis=0)]
+    return words[:, (words != words[:1]).any(axis=0)]
 
 
 class LanguageModel:

@@ -77,7 +77,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     Returns one row per input row: ``id_col``, the ``carry`` columns and
     ``n_tokens``.  A NULL text counts as empty and has no tokens.  No begin,
     end or padding tokens are counted.  Runs may share a cache folder, also at
-    the same time: a digest that two runs append counts once.
+    the same time: a digest that two runs append counts once.  Rows that repeat an
+    id together with its text are each encoded.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer).read_text(encoding="utf-8")
