@@ -22,13 +22,15 @@ Job groups:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from goldleaf.plans import approx, checks, gold, refresh, reports, silver
-from goldleaf.plans.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from goldleaf.plans import analysis, approx, checks, gold, refresh, reports, silver
+from goldleaf.plans.schemas import ARRIVALS_SCHEMA, GOLD_SCHEMAS, SOURCE_SCHEMAS, SOURCE_TABLES
 from goldleaf.session import as_of_date, run_timestamp
-from goldleaf.sources.files import read_sources, spread_narrow_input
-from goldleaf.operators.joins import reuse_if_small
+from goldleaf.sources.files import read_parquet_table, read_sources, spread_narrow_input
 from goldleaf.sources.warehouse import Warehouse
 
 #: Raw product keys reviewed by ``product_end_date_preview`` by default.
@@ -75,12 +77,35 @@ def _dims(spark, source_dir):
             gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
 
 
+def _product_dimension(spark, source_dir) -> DataFrame:
+    s = _silver(spark, source_dir, ["crm_prd_info", "erp_px_cat_g1v2"], created_at=False)
+    return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
 def _star(spark, source_dir):
     customers, products = _dims(spark, source_dir)
     sales = _silver(spark, source_dir, ["crm_sales_details"], created_at=False)["crm_sales_details"]
     return gold.fact_sales(sales, products, customers), customers, products
 
 
+def _by_period(period: str) -> Column:
+    return F.date_trunc(period, "order_date").cast("date").alias("order_date")
+
+
+def _summed(spark, source_dir, *by, joins=()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order lines summed for a report, and both dimensions under their natural keys.
+
+    ``joins`` names the dimensions that the report joins itself.
+    """
+    s = _silver(spark, source_dir, created_at=False)
+    customers = gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    totals = gold.summed_sales(s["crm_sales_details"], list(by), None if "products" in joins else products,
+                               None if "customers" in joins else customers)
+    return (totals, customers.withColumn("customer_key", F.col("customer_id")),
+            products.withColumn("product_key", F.col("product_number")))
+
+
 # ---------------------------------------------------------------- landing
 
 def bronze_ingest(spark: SparkSession, source_dir: str, loaded_at=None) -> DataFrame:
@@ -147,7 +172,7 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dims(spark, source_dir)[1]
+    return _product_dimension(spark, source_dir)
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,104 +182,149 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = _star(spark, source_dir)
+    fact, customers, _ = _summed(spark, source_dir, joins=["customers"])
     return reports.sales_by_country(fact, customers)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, products = _star(spark, source_dir)
+    fact, _, products = _summed(spark, source_dir, "product_key", joins=["products"])
     return reports.revenue_by_category(fact, products)
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_sales_trend(_star(spark, source_dir)[0])
+    fact, *_ = _summed(spark, source_dir, _by_period("month"))
+    return reports.monthly_sales_trend(fact)
 
 
 def yearly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.yearly_sales_trend(_star(spark, source_dir)[0])
+    fact, *_ = _summed(spark, source_dir, _by_period("year"))
+    return reports.yearly_sales_trend(fact)
 
 
 def sales_by_country_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = _star(spark, source_dir)
+    fact, customers, _ = _summed(spark, source_dir, _by_period("month"), joins=["customers"])
     return reports.sales_by_country_and_month(fact, customers)
 
 
 def revenue_by_category_and_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, products = _star(spark, source_dir)
+    fact, _, products = _summed(spark, source_dir, "product_key", joins=["products"])
     return reports.revenue_by_category_and_subcategory(fact, products)
 
 
 def sales_by_country_and_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, products = _star(spark, source_dir)
+    fact, customers, products = _summed(spark, source_dir, "product_key", joins=["customers", "products"])
     return reports.sales_by_country_and_category(fact, customers, products)
 
 
 def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, products = _star(spark, source_dir)
+    fact, _, products = _summed(spark, source_dir, "product_key", joins=["products"])
     return reports.sales_by_product_line(fact, products)
 
 
 def sales_by_gender_and_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = _star(spark, source_dir)
+    fact, customers, _ = _summed(spark, source_dir, joins=["customers"])
     return reports.sales_by_gender_and_marital_status(fact, customers)
 
 
 def customer_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = _star(spark, source_dir)
+    fact, customers, _ = _summed(spark, source_dir, joins=["customers"])
     return reports.customer_sales_totals(fact, customers)
 
 
 def product_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, products = _star(spark, source_dir)
-    return reports.product_sales_totals(fact, products)
+    totals, _, _ = _summed(spark, source_dir, "product_key", joins=["products"])
+    products = _product_dimension(spark, source_dir)
+    return reports.product_sales_totals(gold.with_surrogate_keys(totals, products), products)
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.order_totals(_star(spark, source_dir)[0])
+    fact, *_ = _summed(spark, source_dir, "order_number")
+    return reports.order_totals(fact)
 
 
 def sales_by_category_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, products = _star(spark, source_dir)
+    fact, _, products = _summed(spark, source_dir, "product_key", _by_period("month"), joins=["products"])
     return reports.sales_by_category_and_month(fact, products)
 
 
 def sales_by_customer_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = _star(spark, source_dir)
+    fact, customers, _ = _summed(spark, source_dir, "order_date", joins=["customers"])
     return reports.sales_by_customer_age_band(fact, customers)
 
 
 def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = _star(spark, source_dir)
+    fact, customers, _ = _summed(spark, source_dir, joins=["customers"])
     return reports.top_customers_by_country(fact, customers)
 
 
-# ---------------------------------------------------------------- quality
+def gold_reporting_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse, then answer reports and gold checks from stored gold alone."""
+    warehouse_refresh(spark, source_dir)
+    return stored_gold_reports(spark)
+
+
+def stored_gold_reports(spark: SparkSession) -> DataFrame:
+    """The standard sales reports and gold checks over the stored gold tables."""
+    gold_tables = refresh.read_layer(Warehouse(spark), "gold", list(GOLD_SCHEMAS), GOLD_SCHEMAS)
+    fact, customers, products = (gold_tables[t] for t in ("fact_sales", "dim_customers", "dim_products"))
+    answers = {
+        "sales_by_country": (reports.sales_by_country(fact, customers), "country", "total_sales"),
+        "revenue_by_category": (reports.revenue_by_category(fact, products), "category", "total_revenue"),
+        "monthly_sales_trend": (reports.monthly_sales_trend(fact), "month", "total_sales"),
+        "quality_report_gold": (checks.gold_report(customers, products, fact), "check_name", "violations"),
+    }
+    parts = [answer.select(F.lit(report).alias("report"), F.col(group).cast("string").alias("group_name"),
+                           F.col(value).cast("bigint").alias("value"))
+             for report, (answer, group, value) in answers.items()]
+    return reduce(DataFrame.union, parts)
+
+
+# ---------------------------------------------------------------- analyses
+
+def late_arriving_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.late_arriving_sales(read_parquet_table(spark, source_dir, "crm_sales_arrivals", ARRIVALS_SCHEMA))
+
+
+def margin_at_historical_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir, ["crm_sales_details", "crm_prd_info", "erp_px_cat_g1v2"], created_at=False)
+    return analysis.margin_at_historical_cost(s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    monthly, customers, _ = _summed(spark, source_dir, _by_period("month"))
+    return analysis.customer_cohort_retention(monthly, customers)
 
-#: Parent tables of the quality checks up to this many rows are cached for the job.
-REUSED_PARENT_MAX_ROWS = 200_000
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.products_bought_together(sources(spark, source_dir, ["crm_sales_details"])["crm_sales_details"])
 
-def _parents(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    out = dict(tables)
-    for name in ("crm_cust_info", "crm_prd_info"):
-        if name in out:
-            out[name] = reuse_if_small(out[name], REUSED_PARENT_MAX_ROWS)
-    return out
 
+def shipping_performance_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir, ["crm_sales_details"], created_at=False)
+    return analysis.shipping_performance_by_month(s["crm_sales_details"])
+
+
+def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.customer_dimension_history(sources(spark, source_dir, ["crm_cust_info"])["crm_cust_info"])
+
+
+# ---------------------------------------------------------------- quality
 
 def quality_report_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
-    parents = _parents(_silver(spark, source_dir, ["crm_cust_info", "crm_prd_info"], created_at=False))
+    parents = _silver(spark, source_dir, ["crm_cust_info", "crm_prd_info"], created_at=False)
     return checks.bronze_report(src, parents, as_of_date(spark))
 
 
 def quality_report_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.silver_report(_parents(_silver(spark, source_dir, created_at=False)), as_of_date(spark))
+    return checks.silver_report(_silver(spark, source_dir, created_at=False), as_of_date(spark))
 
 
 def quality_report_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, products = _star(spark, source_dir)
-    return checks.gold_report(customers, products, fact)
+    customers, products = _dims(spark, source_dir)
+    sales = _silver(spark, source_dir, ["crm_sales_details"], created_at=False)["crm_sales_details"]
+    totals = gold.summed_sales(sales, ["product_key"])
+    return checks.gold_report(customers, products, gold.with_surrogate_keys(totals, products, customers))
 
 
 def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,12 +430,14 @@ def normalized_country_preview(spark: SparkSession, source_dir: str) -> DataFram
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = _star(spark, source_dir)
+    fact, customers, _ = _summed(spark, source_dir, joins=["customers"])
     return approx.approx_distinct_customers_by_country(fact, customers)
 
 
 def approx_distinct_products_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_products_by_month(_star(spark, source_dir)[0])
+    totals, _, _ = _summed(spark, source_dir, "product_key", _by_period("month"), joins=["products"])
+    products = _product_dimension(spark, source_dir)
+    return approx.approx_distinct_products_by_month(gold.with_surrogate_keys(totals, products))
 
 
 def sales_amount_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -393,7 +465,8 @@ def _stream(spark: SparkSession, source_dir: str, job: str, name: str):
     from goldleaf.streaming.core import read_extract_stream, stream_home
     home = stream_home(spark, job, f"{source_dir.rstrip('/')}/{name}")
     per_batch = int(spark.conf.get("goldleaf.stream.maxFilesPerTrigger", str(STREAM_FILES_PER_BATCH)))
-    return read_extract_stream(spark, source_dir, SOURCE_SCHEMAS[name], f"{name}.parquet", per_batch), home
+    # A stream takes a folder or a pattern; the pattern matches an extract that is one file as well.
+    return read_extract_stream(spark, f"{source_dir}/{name}.parque[t]", SOURCE_SCHEMAS[name], None, per_batch), home
 
 
 def sales_landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Join operators for star-schema work at scale.
 
-* ``bounded_broadcast``     - broadcast a side only after proving its size.
+* ``broadcast_if_small``    - broadcast a side only after measuring its bytes.
 * ``lookup_join``           - fact-to-dimension lookup that picks a broadcast
   join for a small dimension and otherwise salts hot keys of the fact.
 * ``salted_join``           - shuffle join that splits each hot key of the
@@ -10,26 +10,23 @@
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-#: Dimensions up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+from goldleaf.session import stored
+
+#: A side up to this many bytes is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 #: A join key holding more rows than this on the large side is "hot" and is
 #: spread over several tasks (about this many rows per task).
 HOT_KEY_ROWS = 2_000_000
 
-#: Upper bound on the number of hot keys: a key is hot only when it holds
-#: more than ``HOT_KEY_ROWS`` rows, so there are at most rows / HOT_KEY_ROWS
-#: of them; the bound is checked before the hot-key table is broadcast.
-MAX_HOT_KEYS = 100_000
-
 #: Session keys overriding the two thresholds above.
-BROADCAST_MAX_ROWS_KEY = "goldleaf.join.broadcastMaxRows"
+BROADCAST_MAX_BYTES_KEY = "goldleaf.join.broadcastMaxBytes"
 HOT_KEY_ROWS_KEY = "goldleaf.join.hotKeyRows"
 
 
@@ -38,76 +35,25 @@ def _setting(df: DataFrame, key: str, default: int) -> int:
     return int(value) if value else default
 
 
-# Row counts already proven for DataFrame objects (by identity), so a bound
-# established once -- for example while numbering a dimension -- is not
-# recounted by every later join.  Entries hold weak references only.
-_PROVEN_ROWS: dict[int, tuple[weakref.ref, int]] = {}
-
-
-def remember_rows(df: DataFrame, rows: int) -> DataFrame:
-    """Record that ``df`` holds at most ``rows`` rows; returns ``df``."""
-    _PROVEN_ROWS[id(df)] = (weakref.ref(df, lambda _r, key=id(df): _PROVEN_ROWS.pop(key, None)), rows)
-    return df
-
-
-def proven_rows(df: DataFrame) -> int | None:
-    entry = _PROVEN_ROWS.get(id(df))
-    return entry[1] if entry is not None and entry[0]() is df else None
-
-
-def project_bounded(df: DataFrame, *cols) -> DataFrame:
-    """``df.select(*cols)``, keeping any proven row bound of ``df``."""
-    out = df.select(*cols)
-    rows = proven_rows(df)
-    return remember_rows(out, rows) if rows is not None else out
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Number of rows (or a proven upper bound) if it is at most ``limit``, else None.
-
-    A bound already proven for ``df`` is reused; otherwise at most
-    ``limit + 1`` rows are read, so the check is cheap even on a large input.
-    """
-    known = proven_rows(df)
-    if known is not None and known <= limit:
-        return known
-    n = df.limit(limit + 1).count()
-    if n <= limit:
-        remember_rows(df, n)
-        return n
-    return None
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` fits the broadcast bound.
 
-    Above the bound the DataFrame is returned unchanged and the join falls
-    back to a shuffle join chosen by the optimizer.
+    Its bytes are summed up in every task, so one number per task is all that
+    moves.  ``df`` is computed for it: pass stored or cheap tables.
     """
-    limit = max_rows if max_rows is not None else _setting(df, BROADCAST_MAX_ROWS_KEY, BROADCAST_MAX_ROWS)
-    return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
+    limit = _setting(df, BROADCAST_MAX_BYTES_KEY, BROADCAST_MAX_BYTES)
+    if limit <= 0:
+        return False
+    size = F.lit(16 + 8 * len(df.columns))
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(field.name), F.lit(0))
+    return (df.agg(F.sum(size.cast("long"))).first()[0] or 0) <= limit
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame | None:
-    """Keys of ``df`` holding more than ``rows_per_task`` rows, with a split count.
-
-    Returns ``(key, _splits)`` or None when no key is hot.  The count is a
-    partial aggregate, so even a key holding a third of the rows is counted
-    map-side first.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > rows_per_task).select(
-        key, F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(4096)).cast("int").alias("_splits"))
-    n = row_count_at_most(hot, MAX_HOT_KEYS)
-    if n is None:
-        raise ValueError(
-            f"more than {MAX_HOT_KEYS} join keys exceed {rows_per_task} rows; raise {HOT_KEY_ROWS_KEY}")
-    return hot if n else None
-
-
-#: Rows whose join key is NULL never match; they are spread over this many
-#: salt values so they do not all land in the task of the NULL key.
-NULL_KEY_SPLITS = 64
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it is small, else for the optimizer to join."""
+    return F.broadcast(df) if is_small(df) else df
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -117,10 +63,10 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 
     A hot key's left rows get a salt from a hash of the whole row (stable
     under task retries), and the right rows of that key are repeated once
-    per salt value.  Left rows with a NULL key match nothing, so they get a
-    row-hash salt too and no right row is repeated for them.  Cold keys keep
-    salt 0 and join as usual, so the result equals the plain join.  The
-    hot-key table is bounded and broadcast.
+    per salt value.  Rows without a key count as one key: they match nothing,
+    so they are only spread.  Cold keys keep salt 0 and join as usual, so the
+    result equals the plain join.  Splits grow with a key's rows, and the
+    hot-key table (at most rows / ``rows_per_task`` keys) is computed once.
 
     Hot keys are counted on ``key_source`` (default ``left``), which only
     needs the key column: when ``left`` is itself the output of a join, its
@@ -128,25 +74,18 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     counts only steer how keys are split, never which rows match.
     """
     per_task = rows_per_task or _setting(left, HOT_KEY_ROWS_KEY, HOT_KEY_ROWS)
-    hot = hot_keys(key_source if key_source is not None else left, left_key, per_task)
+    counts = (key_source if key_source is not None else left).groupBy(F.col(left_key).alias("_hk")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    hot = stored(counts.where(F.col("_rows") > per_task).select(
+        "_hk", F.ceil(F.col("_rows") / F.lit(per_task)).cast("int").alias("_splits")), "hot-keys")
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    null_salt = F.pmod(row_hash, F.lit(NULL_KEY_SPLITS))
-    if hot is None:
-        salted_left = left.withColumn(
-            "_salt", F.when(F.col(left_key).isNull(), null_salt).otherwise(F.lit(0)).cast("int"))
-        salted_right = right.withColumn("_salt", F.lit(0))
-    else:
-        hot_l = F.broadcast(hot.withColumnRenamed(left_key, "_hk"))
-        hot_r = F.broadcast(hot.withColumnRenamed(left_key, "_hk"))
-        salted_left = (left.join(hot_l, F.col(left_key) == F.col("_hk"), "left")
-                       .withColumn("_salt", F.when(F.col(left_key).isNull(), null_salt)
-                                   .when(F.col("_splits").isNull(), F.lit(0))
-                                   .otherwise(F.pmod(row_hash, F.col("_splits"))).cast("int"))
-                       .drop("_hk", "_splits"))
-        salted_right = (right.join(hot_r, F.col(right_key) == F.col("_hk"), "left")
-                        .withColumn("_salt", F.explode(F.sequence(
-                            F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - F.lit(1))))
-                        .drop("_hk", "_splits"))
+    salted_left = (left.join(hot, F.col(left_key).eqNullSafe(F.col("_hk")), "left")
+                   .withColumn("_salt", F.pmod(row_hash, F.coalesce("_splits", F.lit(1))).cast("int"))
+                   .drop("_hk", "_splits"))
+    salted_right = (right.join(hot, F.col(right_key) == F.col("_hk"), "left")
+                    .withColumn("_salt", F.explode(F.sequence(
+                        F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - F.lit(1))))
+                    .drop("_hk", "_splits"))
     cond = (F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")) & (F.col("_l._salt") == F.col("_r._salt"))
     joined = salted_left.alias("_l").join(salted_right.alias("_r"), cond, how)
     return joined.select(*[F.col(f"_l.{c}") for c in left.columns],
@@ -154,21 +93,19 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                how: str = "left", max_broadcast_rows: int | None = None,
-                rows_per_task: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
+                how: str = "left", rows_per_task: int | None = None,
+                key_source: DataFrame | None = None) -> DataFrame:
     """Join a fact to a dimension on one key, keeping every fact column.
 
-    A dimension of provably bounded size is broadcast (no shuffle of the
-    fact at all); a larger one is joined with ``salted_join`` so a customer
-    or product holding a large share of the facts does not stall one task.
+    A small dimension is broadcast (no shuffle of the fact at all); a larger
+    one is joined with ``salted_join`` so a customer or product holding a large
+    share of the facts does not stall one task.
     """
-    limit = max_broadcast_rows if max_broadcast_rows is not None else \
-        _setting(fact, BROADCAST_MAX_ROWS_KEY, BROADCAST_MAX_ROWS)
-    if limit > 0 and row_count_at_most(dim, limit) is not None:
-        cond = F.col(f"_l.{fact_key}") == F.col(f"_r.{dim_key}")
-        joined = fact.alias("_l").join(F.broadcast(dim).alias("_r"), cond, how)
-        return joined.select("_l.*", *[F.col(f"_r.{c}") for c in dim.columns])
-    return salted_join(fact, dim, fact_key, dim_key, how, rows_per_task, key_source)
+    if not is_small(dim):
+        return salted_join(fact, dim, fact_key, dim_key, how, rows_per_task, key_source)
+    cond = F.col(f"_l.{fact_key}") == F.col(f"_r.{dim_key}")
+    joined = fact.alias("_l").join(F.broadcast(dim).alias("_r"), cond, how)
+    return joined.select("_l.*", *[F.col(f"_r.{c}") for c in dim.columns])
 
 
 def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key) -> DataFrame:
@@ -178,11 +115,8 @@ def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key)
     returned, and a NULL child key is returned only when the parent is
     empty.  Both NULL rules come from one scalar subquery (computed once),
     and the membership test is an ordinary anti join on the
-    distinct parent keys.  When the parent already has a proven row bound
-    within the broadcast limit, its keys are broadcast and the child is not
-    shuffled at all.  Otherwise no size check runs before the job (counting a
-    distinct aggregate would cost a full pass over the parent); adaptive
-    execution measures the parent keys' shuffle output, turns the join into a
+    distinct parent keys.  No size check runs before the job (it would cost a
+    full pass over the parent); adaptive execution measures the parent keys' shuffle output, turns the join into a
     broadcast when it is small and splits skewed child keys when it is not,
     so the parent is never broadcast blindly.
     """
@@ -194,23 +128,12 @@ def not_in_anti_join(child: DataFrame, child_key, parent: DataFrame, parent_key)
     parent_has_null = stats["nulls"] > 0
     parent_is_empty = stats["rows"] == 0
     distinct_keys = keys.where(F.col("_pk").isNotNull()).distinct()
-    bound = proven_rows(parent)
-    if bound is not None and bound <= _setting(parent, BROADCAST_MAX_ROWS_KEY, BROADCAST_MAX_ROWS):
-        distinct_keys = F.broadcast(distinct_keys)
     marked = child.withColumn("_ck", ck)
     missing = marked.join(distinct_keys, F.col("_ck") == F.col("_pk"), "left_anti")
     kept = missing.where(~parent_has_null & (F.col("_ck").isNotNull() | parent_is_empty))
     return kept.drop("_ck")
 
 
-def star_join(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int | None = None) -> DataFrame:
-    """Inner join of a fact to a dimension on a surrogate key; orphan facts drop out.
-
-    The dimension is broadcast when its size is proven small.
-    """
-    return fact.join(bounded_broadcast(dim, max_broadcast_rows), key, "inner")
-
-
 def enrich_left(df: DataFrame, others: Sequence[tuple[DataFrame, Column | str | list]]) -> DataFrame:
     """Left equi-join ``df`` to each ``(other, on)`` in turn.
 
@@ -221,14 +144,3 @@ def enrich_left(df: DataFrame, others: Sequence[tuple[DataFrame, Column | str |
     for other, on in others:
         out = out.join(other, on, "left")
     return out
-
-
-def reuse_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Cache ``df`` when it provably holds at most ``max_rows`` rows.
-
-    For small inputs that one job reads several times (parents of several
-    checks, dimensions).  Larger inputs are returned as they are.  Only use
-    it for deterministic results, so a lost cache block recomputes the same
-    rows.
-    """
-    return df.cache() if row_count_at_most(df, max_rows) is not None else df

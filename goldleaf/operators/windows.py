@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldleaf.operators.joins import remember_rows
 from goldleaf.session import checkpoint_dir
 
 
@@ -61,24 +60,15 @@ def derive_end_date(df: DataFrame, keys: Sequence[str], start_col: str, end_col:
     return df.withColumn(end_col, next_start_minus_one(keys, start_col, tiebreak))
 
 
-#: Inputs proven to hold at most this many rows are numbered in one task.
-SINGLE_TASK_MAX_ROWS = 200_000
-#: Session key overriding ``SINGLE_TASK_MAX_ROWS`` (0 always uses two passes).
-SINGLE_TASK_MAX_ROWS_KEY = "goldleaf.keys.singleTaskMaxRows"
-
-
-def surrogate_key(df: DataFrame, order_cols: Sequence, name: str,
-                  single_task_max_rows: int | None = None) -> DataFrame:
+def surrogate_key(df: DataFrame, order_cols: Sequence, name: str, fixed_size: bool = False) -> DataFrame:
     """Prepend a dense ``long`` key numbering rows 1..N in ``order_cols`` order.
 
     ``order_cols`` are column names (ascending, NULLs last) or Columns with an
     explicit sort direction.  They should form a total order (tie-breakers on
     the remaining columns), so that recomputing the key gives the same result.
 
-    An input proven (by a bounded count) to hold at most
-    ``single_task_max_rows`` rows is numbered by one ordered window, which is
-    cheapest for small dimensions.  A larger input is numbered in two passes
-    so no task ever holds more than one range of the data:
+    Rows are numbered in two passes, so no task ever holds more than one range
+    of the data:
 
     1. the rows are range-partitioned and sorted by the order columns, then
        checkpointed to the session's reliable checkpoint folder, which fixes
@@ -86,16 +76,14 @@ def surrogate_key(df: DataFrame, order_cols: Sequence, name: str,
     2. the rows per partition are counted, turned into running offsets over
        one row per partition (a bounded, broadcast table) and each row's key
        is its partition offset plus its position inside the partition.
+
+    A table that does not grow with the business (``fixed_size``) is numbered
+    by one ordered window instead.
     """
     sort_cols = [(_col(c).asc_nulls_last() if isinstance(c, str) else c) for c in order_cols]
-    if single_task_max_rows is None:
-        configured = df.sparkSession.conf.get(SINGLE_TASK_MAX_ROWS_KEY, None)
-        single_task_max_rows = int(configured) if configured else SINGLE_TASK_MAX_ROWS
-    if single_task_max_rows:
-        rows = df.limit(single_task_max_rows + 1).count()
-        if rows <= single_task_max_rows:
-            key = F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(name)
-            return remember_rows(df.select(key, *[F.col(c) for c in df.columns]), rows)
+    if fixed_size:
+        key = F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(name)
+        return df.select(key, *[F.col(c) for c in df.columns])
     return _two_pass_key(df, sort_cols, name)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions import category_id, normalize_country, parse_int_date
 from goldleaf.operators import quality as Q
+from goldleaf.plans.reports import fact_lines
 from goldleaf.plans.silver import conformed_demographic_id, conformed_location_id
 
 SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
@@ -232,13 +233,20 @@ def silver_report(silver: dict[str, DataFrame], as_of: _dt.date) -> DataFrame:
 
 
 def gold_report(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
-    """Surrogate-key uniqueness of both dimensions and the fact's integrity."""
+    """Surrogate-key uniqueness of both dimensions and the fact's integrity.
+
+    The fact is counted per pair of keys first, so only distinct pairs meet the
+    dimensions.
+    """
+    pairs = fact.groupBy("customer_key", "product_key").agg(fact_lines(fact).alias("fact_lines"))
+    broken = star_integrity_violations(pairs, customers, products)
     set_checks = {
         "customer_key_unique": Q.check_unique_key(customers, "customer_key"),
         "product_key_unique": Q.check_unique_key(products, "product_key"),
-        "fact_dimension_integrity": star_integrity_violations(fact, customers, products),
     }
-    return Q.count_violations("gold", {}, set_checks, list(set_checks))
+    integrity = {"fact_dimension_integrity": F.coalesce(F.sum("fact_lines"), F.lit(0))}
+    return Q.count_violations("gold", {"fact_sales": (broken, integrity)}, set_checks,
+                              [*set_checks, *integrity])
 
 
 #: Checks of the bronze and silver reports, in report order.

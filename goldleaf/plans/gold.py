@@ -13,11 +13,11 @@ dimensions so fact keys always match the written dimension rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import master_fallback
-from goldleaf.operators.joins import bounded_broadcast, enrich_left, lookup_join, project_bounded, proven_rows
+from goldleaf.operators.joins import broadcast_if_small, enrich_left, lookup_join
 from goldleaf.operators.relational import current_versions
 from goldleaf.operators.windows import surrogate_key
 
@@ -30,22 +30,13 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
                 "due_date", "sales_amount", "quantity", "price"]
 
 
-def _reusable(dim: DataFrame) -> DataFrame:
-    """Cache a dimension proven small, since the fact lookup, the reports and
-    the checks of one job all read it.  Its keys follow a total order, so a
-    lost cache block is recomputed to the same rows."""
-    return dim.cache() if proven_rows(dim) is not None else dim
-
-
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension: one row per customer and matching ERP rows.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension without its surrogate key: one row per customer and matching ERP rows.
 
     Customers are left-joined to demographics and locations on the customer
     number; a miss gives NULLs and a repeated ERP id multiplies rows.  Both
     joins use the same key, so the customer side is shuffled once.  Gender
-    comes from the CRM unless it is unknown, then from the ERP.  The
-    surrogate key numbers rows by customer id, ties broken by the other
-    columns so reruns number identically.
+    comes from the CRM unless it is unknown, then from the ERP.
     """
     ci = customers.select("cst_id", "cst_key", "cst_firstname", "cst_lastname",
                           "cst_marital_status", "cst_gndr", "cst_create_date")
@@ -53,7 +44,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
                              F.col("gen").alias("_ca_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"), F.col("cntry").alias("_loc_cntry"))
     merged = enrich_left(ci, [(ca, ci["cst_key"] == ca["_ca_cid"]), (loc, ci["cst_key"] == loc["_loc_cid"])])
-    rows = merged.select(
+    return merged.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -64,9 +55,17 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("_ca_bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension: ``customer_rows`` numbered by customer id.
+
+    Ties are broken by the other columns, so reruns number identically.
+    """
     order = ["customer_id", "country", "gender", "birth_date", "customer_number", "first_name",
              "last_name", "marital_status", "create_date"]
-    return _reusable(project_bounded(surrogate_key(rows, order, "customer_key"), *DIM_CUSTOMER_COLUMNS))
+    rows = customer_rows(customers, demographics, locations)
+    return surrogate_key(rows, order, "customer_key").select(*DIM_CUSTOMER_COLUMNS)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     pn = current_versions(products, "prd_end_dt")
     pc = categories.select(F.col("id").alias("_pc_id"), F.col("cat").alias("category"),
                            F.col("subcat").alias("subcategory"), F.col("maintenance"))
-    joined = pn.join(bounded_broadcast(pc), pn["cat_id"] == pc["_pc_id"], "left")
+    joined = pn.join(broadcast_if_small(pc), pn["cat_id"] == pc["_pc_id"], "left")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -89,8 +88,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    return _reusable(project_bounded(
-        surrogate_key(rows, ["start_date", "product_number", "product_id"], "product_key"), *DIM_PRODUCT_COLUMNS))
+    order = ["start_date", "product_number", "product_id"]
+    return surrogate_key(rows, order, "product_key", fixed_size=True).select(*DIM_PRODUCT_COLUMNS)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
@@ -105,8 +104,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     """
     sd = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
                       "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
-    pr = project_bounded(products, F.col("product_number").alias("_pr_number"), "product_key")
-    cu = project_bounded(customers, F.col("customer_id").alias("_cu_id"), "customer_key")
+    pr = products.select(F.col("product_number").alias("_pr_number"), "product_key")
+    cu = customers.select(F.col("customer_id").alias("_cu_id"), "customer_key")
     with_product = lookup_join(sd, pr, "sls_prd_key", "_pr_number", "left", rows_per_task=hot_key_rows)
     with_customer = lookup_join(with_product, cu, "sls_cust_id", "_cu_id", "left",
                                 rows_per_task=hot_key_rows, key_source=sd)
@@ -122,6 +121,52 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     )
 
 
+MEASURES = ["sales_amount", "quantity", "fact_lines"]
+
+
+def _count_copies(totals: DataFrame, dim: DataFrame, key: str, natural_key: str) -> DataFrame:
+    """Multiply the measures by the dimension rows that share a natural key.
+
+    Few natural keys repeat, so the table of copies is small.
+    """
+    copies = (dim.where(F.col(natural_key).isNotNull()).groupBy(F.col(natural_key).alias(key))
+              .agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1"))
+    joined = totals.join(copies, key, "left")
+    return joined.withColumns({m: F.col(m) * F.coalesce("_copies", F.lit(1)) for m in MEASURES}).drop("_copies")
+
+
+def summed_sales(sales: DataFrame, by: list[Column], products: DataFrame | None = None,
+                 customers: DataFrame | None = None) -> DataFrame:
+    """Fact measures per customer id and the ``by`` columns, for reports.
+
+    Lines are summed before they meet the customer dimension, so an account
+    that holds a large share of all lines is a few rows by then, and no line
+    needs a surrogate key.  ``customer_key`` is the customer id.  A fact has
+    a row for each dimension row that shares a line's natural key: pass the
+    dimensions that the report does not join itself, so they count as often.
+    ``fact_lines`` says how many fact rows a row stands for.
+    """
+    lines = sales.select(
+        F.col("sls_cust_id").alias("customer_key"), F.col("sls_prd_key").alias("product_key"),
+        F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"),
+        F.lit(1).cast("long").alias("fact_lines"))
+    if products is not None:
+        lines = _count_copies(lines, products, "product_key", "product_number")
+    totals = lines.groupBy("customer_key", *by).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return totals if customers is None else _count_copies(totals, customers, "customer_key", "customer_id")
+
+
+def with_surrogate_keys(totals: DataFrame, products: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """``summed_sales`` by product number, with the dimensions' keys in place of natural ones."""
+    keys = products.select(F.col("product_number").alias("_number"), F.col("product_key").alias("_key"))
+    keyed = lookup_join(totals, keys, "product_key", "_number").withColumn("product_key", F.col("_key")).drop("_number", "_key")
+    if customers is None:
+        return keyed
+    keys = customers.select(F.col("customer_id").alias("_id"), F.col("customer_key").alias("_key"))
+    return lookup_join(keyed, keys, "customer_key", "_id").withColumn("customer_key", F.col("_key")).drop("_id", "_key")
+
+
 def build_gold_dimensions(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Both dimensions from the six silver tables."""
     return {

@@ -1,5 +1,7 @@
 """Sales reports over the gold star schema.
 
+Reports take the stored fact and dimensions, or sums of order lines that
+carry ``fact_lines`` and natural keys (see ``goldleaf.plans.gold.summed_sales``).
 Every report is one declarative plan: a join of the fact to the dimension
 attributes it needs (only the key and attribute columns are read), a grouped
 sum that Spark combines map-side before the shuffle, and a final sort on the
@@ -9,15 +11,18 @@ unmatched, as the reports require.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldleaf.operators.joins import bounded_broadcast, project_bounded
-from pyspark.sql import Window
-
+from goldleaf.operators.joins import broadcast_if_small
 from goldleaf.operators.relational import order_by, period_start
 
 
+def fact_lines(fact: DataFrame) -> Column:
+    """The fact rows of a group; summed sales say how many each row stands for."""
+    return F.sum("fact_lines") if "fact_lines" in fact.columns else F.count(F.lit(1))
+
+
 def _per_customer(fact: DataFrame, customers: DataFrame, attrs: list[str],
                   extra_keys: list | None = None) -> DataFrame:
     """Fact measures summed per customer key, joined to customer attributes.
@@ -25,21 +30,21 @@ def _per_customer(fact: DataFrame, customers: DataFrame, attrs: list[str],
     The fact is first reduced to one row per (customer key, extra keys): a
     partial aggregate that Spark combines map-side, so a customer holding a
     large share of all lines never reaches the join as a hot key.  Only the
-    reduced rows are joined (inner) to the dimension, which is broadcast when
-    its size is proven small and shuffled otherwise.
+    reduced rows are joined (inner) to the dimension; adaptive execution picks
+    the join from the measured sizes.
     """
     extra_keys = extra_keys or []
     reduced = (fact.where(F.col("customer_key").isNotNull())
                .groupBy("customer_key", *extra_keys)
                .agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_units"),
-                    F.count(F.lit(1)).alias("_lines")))
-    dim = project_bounded(customers, F.col("customer_key").alias("_ck"), *attrs)
-    return reduced.join(bounded_broadcast(dim), reduced["customer_key"] == F.col("_ck"), "inner")
+                    fact_lines(fact).alias("_lines")))
+    dim = customers.select(F.col("customer_key").alias("_ck"), *attrs)
+    return reduced.join(dim, reduced["customer_key"] == F.col("_ck"), "inner")
 
 
 def _with_product(fact: DataFrame, products: DataFrame, cols: list[str]) -> DataFrame:
-    dim = project_bounded(products, F.col("product_key").alias("_pk"), *cols)
-    return fact.join(bounded_broadcast(dim), fact["product_key"] == F.col("_pk"), "inner")
+    dim = products.select(F.col("product_key").alias("_pk"), *cols)
+    return fact.join(broadcast_if_small(dim), fact["product_key"] == F.col("_pk"), "inner")
 
 
 def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -99,11 +104,10 @@ def sales_by_country_and_category(fact: DataFrame, customers: DataFrame, product
 
 def sales_by_product_line(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, units and fact lines per product line, largest first."""
-    joined = _with_product(fact.select("product_key", "sales_amount", "quantity"), products,
-                           ["product_line"])
+    joined = _with_product(fact, products, ["product_line"])
     agg = joined.groupBy("product_line").agg(
         F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
-        F.count(F.lit(1)).alias("fact_lines"))
+        fact_lines(fact).alias("fact_lines"))
     return order_by(agg, [("total_sales", True), "product_line"])
 
 
@@ -132,8 +136,8 @@ def product_sales_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Units and sales per current product, largest first, then product key."""
     per_key = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.sum("quantity").alias("total_quantity"), F.sum("sales_amount").alias("total_sales"))
-    dim = project_bounded(products, "product_key", "product_number", "category")
-    joined = per_key.join(bounded_broadcast(dim), "product_key", "inner")
+    dim = products.select("product_key", "product_number", "category")
+    joined = per_key.join(broadcast_if_small(dim), "product_key", "inner")
     out = joined.select("product_key", "product_number", "category", "total_quantity", "total_sales")
     return order_by(out, [("total_sales", True), "product_key"])
 
@@ -141,7 +145,7 @@ def product_sales_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
 def order_totals(fact: DataFrame) -> DataFrame:
     """Lines, units and sales per order number (exact text), by order number."""
     agg = fact.groupBy("order_number").agg(
-        F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").alias("total_quantity"),
+        fact_lines(fact).alias("order_lines"), F.sum("quantity").alias("total_quantity"),
         F.sum("sales_amount").alias("total_sales"))
     return order_by(agg, ["order_number"])
 
@@ -206,9 +210,9 @@ def sales_by_customer_age_band(fact: DataFrame, customers: DataFrame) -> DataFra
     reduced = (fact.where(F.col("customer_key").isNotNull())
                .groupBy("customer_key", "order_date")
                .agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_units"),
-                    F.count(F.lit(1)).alias("_lines")))
-    dim = project_bounded(customers, F.col("customer_key").alias("_ck"), "birth_date")
-    joined = reduced.join(bounded_broadcast(dim), reduced["customer_key"] == F.col("_ck"), "inner")
+                    fact_lines(fact).alias("_lines")))
+    dim = customers.select(F.col("customer_key").alias("_ck"), "birth_date")
+    joined = reduced.join(dim, reduced["customer_key"] == F.col("_ck"), "inner")
     age = age_in_years("birth_date", "order_date")
     band = F.when(age.isNull() | (age < 0), F.lit(UNKNOWN_AGE))
     for label, low in reversed(AGE_BANDS):

@@ -28,6 +28,9 @@ SOURCE_SCHEMAS = {
 
 SOURCE_TABLES = list(SOURCE_SCHEMAS)
 
+#: The receipt log of the order lines; it is analysed, not loaded into bronze.
+ARRIVALS_SCHEMA = "sls_ord_num string, sls_prd_key string, sls_order_dt bigint, arr_dt date"
+
 # Silver tables: typed, cleaned columns (the audit column is added on write).
 SILVER_SCHEMAS = {
     "crm_cust_info": SOURCE_SCHEMAS["crm_cust_info"],

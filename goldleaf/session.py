@@ -9,8 +9,9 @@ cluster they point at storage every executor can reach.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session options every warehouse job benefits from.  Adaptive execution
 #: re-plans joins from runtime sizes, coalesces small shuffle partitions and
@@ -71,6 +72,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    The table is computed once however often it is read, its lineage ends
+    here, and it outlives any executor.  Each call writes a new folder.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the bronze, silver and gold layers."""
     root = spark.conf.get(WAREHOUSE_ROOT_KEY, None)

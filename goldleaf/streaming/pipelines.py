@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.operators.joins import lookup_join, project_bounded
+from goldleaf.operators.joins import lookup_join
 from goldleaf.operators.quality import invalid_int_date
 from goldleaf.operators.relational import period_start
 from goldleaf.operators.windows import keep_latest
@@ -83,7 +83,7 @@ def country_sales_totals(stream: DataFrame, customers: DataFrame, home: StreamHo
     of all partials.
     """
     target = home.table("gold", "country_sales_partials")
-    dim = project_bounded(customers, F.col("customer_id").alias("_cid"), "country")
+    dim = customers.select(F.col("customer_id").alias("_cid"), "country")
 
     def partials(batch: DataFrame) -> DataFrame:
         per_customer = (silver.clean_sales(batch).where(F.col("sls_cust_id").isNotNull())
