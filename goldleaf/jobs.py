@@ -34,7 +34,7 @@ from goldleaf.sources.files import read_parquet_table, read_sources, spread_narr
 from goldleaf.sources.warehouse import Warehouse
 
 #: Raw product keys reviewed by ``product_end_date_preview`` by default.
-PREVIEW_PRODUCT_KEYS = ("AC-HE-HL-U509-R", "AC-HE-HL-U509")
+PREVIEW_PRODUCT_KEYS = ("AP-BI-EJ-9277-M", "AP-BI-GK-6470-48")
 
 
 #: Extracts large enough to spread over the cluster when they arrive in too

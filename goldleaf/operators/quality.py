@@ -179,18 +179,6 @@ def preview_normalized_domain(df: DataFrame, expr: Column, name: str) -> DataFra
     return order_by(df.select(expr.alias(name)).distinct(), [name])
 
 
-def count_rows(checks: Mapping[str, DataFrame], layer: str) -> DataFrame:
-    """One row per check: (layer, check_name, violations = rows it returns).
-
-    All counts are built as one union of single-row aggregates, so the whole
-    suite runs as one Spark job.
-    """
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-             .select(F.lit(layer).alias("layer"), F.lit(name).alias("check_name"), "violations")
-             for name, df in checks.items()]
-    return _union(parts)
-
-
 def untrimmed(c) -> Column:
     """True for a non-NULL text value that differs from its trimmed value."""
     col = _col(c)

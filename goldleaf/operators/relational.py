@@ -7,7 +7,7 @@ plan (filters and projections reach the Parquet scan).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple]) -> DataFrame:
-    """Select, order and rename columns: ``{source: target}`` in output order."""
-    pairs = mapping.items() if isinstance(mapping, Mapping) else mapping
-    return df.select(*[_col(src).alias(dst) for src, dst in pairs])
-
-
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Discard rows whose business key is missing."""
     cond = None
@@ -61,46 +55,11 @@ def group_count_having(df: DataFrame, keys: Sequence[str], min_count: int = 2,
     return counted.where(cond)
 
 
-def group_sum(df: DataFrame, keys: Sequence, measures: Mapping[str, str]) -> DataFrame:
-    """``SUM`` per key: ``{output_name: measure_column}``; NULLs skipped."""
-    return df.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in measures.items()])
-
-
 def period_start(date_col, unit: str) -> Column:
     """First day of the period (``month``, ``year``, ``quarter``...) holding a date."""
     return F.trunc(_col(date_col), unit)
 
 
-def sum_by_period(df: DataFrame, date_col: str, unit: str, measures: Mapping[str, str],
-                  period_name: str = "period") -> DataFrame:
-    """``SUM`` of measures per period (first day of the ``unit``) holding a date.
-
-    Empty periods are not filled; NULL dates form one NULL period.
-    """
-    return group_sum(df.withColumn(period_name, period_start(date_col, unit)), [period_name], measures)
-
-
-def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Strip Unicode spaces from both ends of the given text columns."""
-    from goldleaf.functions import trim_spaces
-    return df.withColumns({c: trim_spaces(c) for c in cols})
-
-
-def split_composite_key(df: DataFrame, col: str, category_col: str = "cat_id") -> DataFrame:
-    """Split a composite product key into a category id and the product number.
-
-    ``category_col`` gets characters 1-5 with ``-`` turned into ``_``; ``col``
-    is replaced by the key from character 7 on.
-    """
-    from goldleaf.functions import category_id, product_number
-    return df.withColumns({category_col: category_id(col), col: product_number(col)})
-
-
-def distinct_rows(df: DataFrame, cols: Sequence) -> DataFrame:
-    """``SELECT DISTINCT`` on columns or expressions."""
-    return df.select(*[_col(c) for c in cols]).distinct()
-
-
 def order_by(df: DataFrame, keys: Sequence[tuple[str, bool]] | Sequence[str]) -> DataFrame:
     """Global sort, NULLs last in both directions.
 

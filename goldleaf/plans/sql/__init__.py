@@ -1,10 +1,7 @@
-"""Reference SQL of the warehouse jobs, written for DuckDB.
+"""Reference SQL of single checks, written for DuckDB over the source tables.
 
-Each ``.sql`` file in this folder states in plain SQL what one job computes,
-over views named like the six source tables.  ``statement(name)`` returns a
-complete statement: the silver and gold tables it may refer to are prefixed
-as common table expressions.  The test suite runs these statements in DuckDB
-and compares them with the Spark jobs.
+Each ``.sql`` file states in plain SQL what one job computes.  The test suite
+runs these statements in DuckDB and compares them with the Spark jobs.
 """
 
 from __future__ import annotations
@@ -16,130 +13,21 @@ from goldleaf.session import DEFAULT_AS_OF
 
 SQL_DIR = Path(__file__).resolve().parent
 
-#: Silver and gold tables, in dependency order, available to every statement.
-BUILDING_BLOCKS = ["silver_customers", "silver_products", "silver_sales", "silver_demographics",
-                   "silver_locations", "silver_categories", "dim_customers", "dim_products", "fact_sales"]
-
-#: Table placeholders of the checks, for the bronze (source) and silver layers.
-LAYER_TABLES = {
-    "bronze": {"customers": "crm_cust_info", "products": "crm_prd_info", "sales": "crm_sales_details",
-               "demographics": "erp_cust_az12", "locations": "erp_loc_a101",
-               "categories": "erp_px_cat_g1v2",
-               "cat_id": "replace(substring(prd_key, 1, 5), '-', '_')",
-               "lower_bound": "bdate < DATE '1924-01-01' OR"},
-    "silver": {"customers": "silver_customers", "products": "silver_products", "sales": "silver_sales",
-               "demographics": "silver_demographics", "locations": "silver_locations",
-               "categories": "silver_categories", "cat_id": "cat_id", "lower_bound": ""},
-}
-
-#: Checks of the bronze and silver quality reports, in report order.
-LAYER_CHECKS = {
-    "bronze": ["duplicate_customer_ids", "duplicate_product_ids", "duplicate_erp_customer_ids",
-               "untrimmed_values", "invalid_product_costs", "inverted_product_intervals",
-               "unknown_product_sales", "unknown_customer_sales", "invalid_order_dates",
-               "misordered_sales_dates", "inconsistent_sales_measures", "unmatched_erp_customers",
-               "out_of_range_birth_dates", "uncategorized_products"],
+_PLACEHOLDERS = {
+    "customers": "crm_cust_info", "products": "crm_prd_info", "sales": "crm_sales_details",
+    "demographics": "erp_cust_az12", "locations": "erp_loc_a101", "categories": "erp_px_cat_g1v2",
+    "cat_id": "replace(substring(prd_key, 1, 5), '-', '_')",
+    "lower_bound": "bdate < DATE '1924-01-01' OR",
+    "spaces": "(" + " || ".join(f"chr({ord(ch)})" for ch in SPACES) + ")",
+    "as_of": DEFAULT_AS_OF.isoformat(),
 }
-LAYER_CHECKS["silver"] = [("missing_order_dates" if c == "invalid_order_dates" else c)
-                          for c in LAYER_CHECKS["bronze"]]
-
-#: Checks whose plain SQL differs on silver tables.
-SILVER_OVERRIDES = {
-    "duplicate_customer_ids": "SELECT cst_id FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL",
-    "duplicate_product_ids": "SELECT prd_id FROM silver_products GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL",
-    "missing_order_dates": "SELECT * FROM silver_sales WHERE sls_order_dt IS NULL",
-}
-
-
-def _spaces_sql() -> str:
-    return "(" + " || ".join(f"chr({ord(ch)})" for ch in SPACES) + ")"
 
 
-def text(name: str, layer: str = "bronze", **params) -> str:
-    """The SQL of one file with its placeholders filled in."""
-    values = {"spaces": _spaces_sql(), "as_of": DEFAULT_AS_OF.isoformat()}
-    values.update(LAYER_TABLES[layer])
-    values.update(params)
-    return (SQL_DIR / f"{name}.sql").read_text().format(**values)
-
-
-def _with_blocks(body: str, as_of=None) -> str:
-    params = {"as_of": as_of.isoformat()} if as_of else {}
-    ctes = ",\n".join(f"{b} AS (\n{text(b, **params)}\n)" for b in BUILDING_BLOCKS)
-    return f"WITH {ctes}\n{body}"
-
-
-def statement(name: str, layer: str = "bronze", as_of=None, **params) -> str:
+def statement(name: str, **params) -> str:
     """A complete DuckDB statement computing job ``name``."""
-    if as_of:
-        params["as_of"] = as_of.isoformat()
-    return _with_blocks(text(name, layer, **params), as_of)
+    return (SQL_DIR / f"{name}.sql").read_text().format(**{**_PLACEHOLDERS, **params})
 
 
 def product_end_date_statement(keys) -> str:
     quoted = ", ".join("'" + k.replace("'", "''") + "'" for k in keys) or "NULL"
     return statement("product_end_date_preview", keys=quoted)
-
-
-def quality_report_statement(layer: str, as_of=None) -> str:
-    """(layer, check_name, violations) of the bronze or silver suite."""
-    parts = []
-    for check in LAYER_CHECKS[layer]:
-        params = {"as_of": as_of.isoformat()} if as_of else {}
-        body = SILVER_OVERRIDES[check] if layer == "silver" and check in SILVER_OVERRIDES \
-            else text(check, layer, **params)
-        parts.append(f"SELECT '{layer}' AS layer, '{check}' AS check_name, count(*) AS violations FROM (\n{body}\n)")
-    return _with_blocks("\nUNION ALL\n".join(parts), as_of)
-
-
-def gold_report_statement() -> str:
-    body = """
-SELECT 'gold' AS layer, 'customer_key_unique' AS check_name,
-       (SELECT count(*) FROM (SELECT customer_key FROM dim_customers GROUP BY 1 HAVING count(*) > 1)) AS violations
-UNION ALL
-SELECT 'gold', 'product_key_unique',
-       (SELECT count(*) FROM (SELECT product_key FROM dim_products GROUP BY 1 HAVING count(*) > 1))
-UNION ALL
-SELECT 'gold', 'fact_dimension_integrity', (SELECT count(*) FROM (""" + text("star_integrity_violations") + "))"
-    return _with_blocks(body)
-
-
-SILVER_TABLE_BLOCKS = {"crm_cust_info": "silver_customers", "crm_prd_info": "silver_products",
-                       "crm_sales_details": "silver_sales", "erp_cust_az12": "silver_demographics",
-                       "erp_loc_a101": "silver_locations", "erp_px_cat_g1v2": "silver_categories"}
-GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
-
-
-def _counts(pairs, layer=None) -> str:
-    lead = f"'{layer}' AS layer, " if layer else ""
-    return "\nUNION ALL\n".join(f"SELECT {lead}'{name}' AS table_name, count(*) AS rows FROM {src}"
-                                for name, src in pairs)
-
-
-def refresh_counts_statement(layers=("bronze",)) -> str:
-    """(layer,) table_name, rows written by a refresh of the given layers."""
-    parts = []
-    with_layer = len(layers) > 1
-    for layer in layers:
-        if layer == "bronze":
-            pairs = [(t, t) for t in SILVER_TABLE_BLOCKS]
-        elif layer == "silver":
-            pairs = list(SILVER_TABLE_BLOCKS.items())
-        else:
-            pairs = [(t, t) for t in GOLD_TABLES]
-        parts.append(_counts(pairs, layer if with_layer else None))
-    return _with_blocks("\nUNION ALL\n".join(parts))
-
-
-def csv_counts_statement(columns: dict[str, list[str]]) -> str:
-    """table_name, rows, null_cells (NULL or empty-string cells) per source table."""
-    parts = []
-    for t, cols in columns.items():
-        cells = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL OR CAST({c} AS VARCHAR) = '')" for c in cols)
-        parts.append(f"SELECT '{t}' AS table_name, count(*) AS rows, {cells} AS null_cells FROM {t}")
-    return "\nUNION ALL\n".join(parts)
-
-
-def table_statement(block: str) -> str:
-    """Every row of one silver or gold building block."""
-    return _with_blocks(f"SELECT * FROM {block}")

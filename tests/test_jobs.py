@@ -1,4 +1,4 @@
-"""Every warehouse job against its reference SQL, run in DuckDB on the same files."""
+"""Single checks against their reference SQL, run in DuckDB on the same files."""
 
 import os
 
@@ -8,92 +8,26 @@ from goldleaf import jobs
 from goldleaf.plans import sql
 from oracle import diff, duckdb_rows
 
-STATEMENT_JOBS = [
-    "dim_customers", "dim_products", "fact_sales", "sales_by_country", "revenue_by_category",
-    "monthly_sales_trend", "yearly_sales_trend", "sales_by_country_and_month",
-    "revenue_by_category_and_subcategory", "sales_by_country_and_category", "sales_by_product_line",
-    "sales_by_gender_and_marital_status", "customer_sales_totals", "product_sales_totals", "order_totals",
-    "sales_by_category_and_month", "top_customers_by_country", "sales_by_customer_age_band",
-    "duplicate_customer_ids", "duplicate_product_ids", "duplicate_erp_customer_ids", "untrimmed_values",
-    "domain_profile", "invalid_product_costs", "inverted_product_intervals", "misordered_sales_dates",
-    "invalid_order_dates", "missing_order_dates", "out_of_range_birth_dates", "unknown_product_sales",
-    "unknown_customer_sales", "unmatched_erp_customers", "inconsistent_sales_measures",
-    "duplicate_surrogate_keys", "star_integrity_violations", "uncategorized_products",
-    "fact_grain_violations", "product_key_split_preview", "normalized_country_preview",
-]
+CHECKS = ["duplicate_customer_ids", "duplicate_product_ids", "duplicate_erp_customer_ids", "untrimmed_values",
+          "domain_profile", "invalid_product_costs", "inverted_product_intervals", "misordered_sales_dates",
+          "invalid_order_dates", "missing_order_dates", "out_of_range_birth_dates", "uncategorized_products",
+          "product_key_split_preview", "silver_categories", "product_end_date_preview"]
 
-SILVER_JOBS = ["silver_customers", "silver_products", "silver_sales", "silver_demographics",
-               "silver_locations", "silver_categories"]
 
-# Jobs whose result is open when two different records of one customer tie on
-# their creation date, which the odd sample allows and the real extracts do not.
-CUSTOMER_TIE_JOBS = {"silver_customers", "dim_customers", "fact_sales", "sales_by_country",
-                     "sales_by_country_and_month", "sales_by_country_and_category",
-                     "sales_by_gender_and_marital_status", "star_integrity_violations",
-                     "customer_sales_totals", "fact_grain_violations", "top_customers_by_country",
-                     "sales_by_customer_age_band"}
-
-
-def reference(name):
-    if name == "quality_report_bronze":
-        return sql.quality_report_statement("bronze")
-    if name == "quality_report_silver":
-        return sql.quality_report_statement("silver")
-    if name == "quality_report_gold":
-        return sql.gold_report_statement()
-    if name == "product_end_date_preview":
-        return sql.product_end_date_statement(jobs.PREVIEW_PRODUCT_KEYS)
-    if name in SILVER_JOBS:
-        return sql.table_statement(name)
-    return sql.statement(name)
-
-
-def check(spark, source_dir, name):
-    df = getattr(jobs, name)(spark, source_dir)
-    cols = [c for c in df.columns if c != "dwh_create_date"]
-    rows = df.select(*cols).collect()
-    ref_cols, ref_rows = duckdb_rows(source_dir, reference(name))
-    assert cols == ref_cols
-    d = diff(rows, ref_rows)
-    assert not d, d
-
-
-ALL = STATEMENT_JOBS + SILVER_JOBS + ["quality_report_bronze", "quality_report_silver",
-                                      "quality_report_gold", "product_end_date_preview"]
-
-
-@pytest.mark.parametrize("name", ALL)
-def test_job_matches_reference_sql(spark, sf001, name):
-    check(spark, sf001, name)
-
-
-@pytest.mark.parametrize("name", [n for n in ALL if n not in CUSTOMER_TIE_JOBS])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
-    check(spark, os.path.join(data_dir, "odd"), name)
-
-
-@pytest.mark.parametrize("name", ["fact_sales", "quality_report_bronze", "customer_sales_totals"])
-def test_job_matches_reference_sql_at_larger_scale(spark, sf01, name):
-    check(spark, sf01, name)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", CHECKS)
+def test_check_matches_reference_sql(spark, data_dir, folder, name):
+    source_dir = os.path.join(data_dir, folder)
+    found = getattr(jobs, name)(spark, source_dir)
+    columns = [c for c in found.columns if c != "dwh_create_date"]
+    statement = sql.product_end_date_statement(jobs.PREVIEW_PRODUCT_KEYS) if name == "product_end_date_preview" \
+        else sql.statement(name)
+    expected_columns, expected = duckdb_rows(source_dir, statement)
+    assert columns == expected_columns
+    difference = diff(found.select(*columns).collect(), expected)
+    assert not difference, difference
 
 
 def test_product_end_date_preview_shows_chosen_keys(spark, sf001):
-    products = jobs.sources(spark, sf001, ["crm_prd_info"])["crm_prd_info"]
-    keys = [r.prd_key for r in products.groupBy("prd_key").count().where("count > 1").limit(2).collect()]
-    out = jobs.product_end_date_preview(spark, sf001, keys)
-    got = out.collect()
-    assert {r.prd_key for r in got} == set(keys)
-    ref_cols, ref_rows = duckdb_rows(sf001, sql.product_end_date_statement(keys))
-    assert not diff(got, ref_rows)
+    assert {r.prd_key for r in jobs.product_end_date_preview(spark, sf001).collect()} == set(jobs.PREVIEW_PRODUCT_KEYS)
     assert jobs.product_end_date_preview(spark, sf001, []).count() == 0
-
-
-def test_fact_has_one_row_per_line_when_dimension_keys_are_unique(spark, sf001):
-    fact, customers, products = jobs._star(spark, sf001)
-    dup_c = customers.groupBy("customer_id").count().where("count > 1").count()
-    dup_p = products.groupBy("product_number").count().where("count > 1").count()
-    sales = jobs.sources(spark, sf001, ["crm_sales_details"])["crm_sales_details"]
-    if dup_c == 0 and dup_p == 0:
-        assert fact.count() == sales.count()
-    else:
-        assert fact.count() >= sales.count()

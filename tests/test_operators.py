@@ -47,7 +47,7 @@ def test_surrogate_key_is_dense_and_follows_the_global_order(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 500) if rng.random() > 0.05 else None, rng.random()) for _ in range(5000)]
     df = spark.createDataFrame(rows, "a long, b double").repartition(11)
-    keyed = windows.surrogate_key(df, ["a", "b"], "k", single_task_max_rows=0).collect()
+    keyed = windows.surrogate_key(df, ["a", "b"], "k").collect()
     assert sorted(r.k for r in keyed) == list(range(1, len(rows) + 1))
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert [(r.a, r.b) for r in sorted(keyed, key=lambda r: r.k)] == expected
@@ -55,8 +55,8 @@ def test_surrogate_key_is_dense_and_follows_the_global_order(spark):
 
 def test_surrogate_key_equals_a_global_row_number(spark):
     df = spark.range(0, 2000).select((F.col("id") * 7919 % 2000).alias("x")).repartition(5)
-    mine = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k", single_task_max_rows=0).collect()}
-    small = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k").collect()}
+    mine = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k").collect()}
+    small = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k", fixed_size=True).collect()}
     assert small == mine
     ref = {r.x: r.k for r in df.select("x", F.row_number().over(Window.orderBy("x")).alias("k")).collect()}
     assert mine == ref
@@ -64,8 +64,8 @@ def test_surrogate_key_equals_a_global_row_number(spark):
 
 def test_surrogate_key_on_empty_input(spark):
     df = spark.createDataFrame([], "a long")
+    assert windows.surrogate_key(df, ["a"], "k", fixed_size=True).collect() == []
     assert windows.surrogate_key(df, ["a"], "k").collect() == []
-    assert windows.surrogate_key(df, ["a"], "k", single_task_max_rows=0).collect() == []
 
 
 def test_not_in_anti_join_null_rules(spark):
@@ -123,7 +123,10 @@ def test_lookup_join_salts_beyond_the_broadcast_bound(spark):
     dim_rows = [(k, k * 10) for k in range(0, 50)]
     fact = spark.createDataFrame(fact_rows, "k long, i long")
     dim = spark.createDataFrame(dim_rows, "dk long, key long")
-    out = joins.lookup_join(fact, dim, "k", "dk", max_broadcast_rows=10, rows_per_task=50)
+    spark.conf.set(joins.BROADCAST_MAX_BYTES_KEY, "100")
+    out = joins.lookup_join(fact, dim, "k", "dk", rows_per_task=50)
+    spark.conf.unset(joins.BROADCAST_MAX_BYTES_KEY)
+    assert "_salt" in out._jdf.queryExecution().optimizedPlan().toString()
     assert Counter(tuple(r) for r in out.collect()) == _plain_left(fact_rows, dim_rows, 0, 0)
 
 
@@ -156,18 +159,3 @@ def test_salted_join_spreads_null_keys_and_keeps_them(spark):
     assert Counter(tuple(r) for r in got.collect()) == _plain_left(left, right, 0, 0)
     salts = joins.salted_join(ldf, rdf, "k", "rk", "inner", rows_per_task=10**6)
     assert salts.count() == 1
-
-
-def test_thin_dataframe_operators(spark):
-    import datetime as dt
-    df = spark.createDataFrame([(" a ", "AC-HE-HL-U509-R", dt.date(2020, 1, 15), 5, 1),
-                                ("b", "AB", dt.date(2020, 1, 31), None, 2),
-                                (None, "XY-ZW-1", None, 7, 3)], "n string, k string, d date, v long, id long")
-    trimmed = {r.id: r.n for r in relational.trim_columns(df, ["n"]).collect()}
-    assert trimmed == {1: "a", 2: "b", 3: None}
-    split = {r.id: (r.cat_id, r.k) for r in relational.split_composite_key(df, "k").collect()}
-    assert split == {1: ("AC_HE", "HL-U509-R"), 2: ("AB", ""), 3: ("XY_ZW", "1")}
-    sums = {r.month: r.total for r in relational.sum_by_period(df, "d", "month", {"total": "v"}, "month").collect()}
-    assert sums == {dt.date(2020, 1, 1): 5, None: 7}
-    dim = spark.createDataFrame([(1, "x")], "id long, label string")
-    assert [(r.id, r.label) for r in joins.star_join(df, dim, "id").collect()] == [(1, "x")]

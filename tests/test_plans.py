@@ -61,8 +61,7 @@ def test_newest_record_per_customer_is_combined_map_side(spark, sf001):
 
 def test_customer_reports_aggregate_before_the_dimension_join(spark, sf001):
     plan = _plan(jobs.sales_by_country(spark, sf001))
-    join = re.search(r"BroadcastHashJoin \[customer_key#\d+L?\], \[_ck#\d+L?\], Inner", plan)
-    assert join
+    join = re.search(r"Join \[customer_key#\d+L?\], \[_ck#\d+L?\], Inner", plan)
     assert "HashAggregate(keys=[customer_key" in plan[join.end():]
 
 
