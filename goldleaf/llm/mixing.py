@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.llm.text import stored
+from goldleaf.session import stored
 
 #: Fitting stops once no share is further from its target, relative to it.
 TOLERANCE = 0.001
 
-#: Fitting fails beyond this many rounds; targets that cells can meet need few.
-MAX_ROUNDS = 100
+#: Targets that the cells can meet need a few rounds.  Targets that contradict
+#: each other never settle, and fitting ends after this many.
+MAX_ROUNDS = 25
 
 
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
@@ -39,7 +40,8 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     ``cells`` has ``tokens`` and one column per dimension without NULL;
     ``targets`` maps each dimension to a table of its values and their
     ``target`` shares.  Returns the cells with their ``weight``, a share of the
-    whole.  Values that no target names get no weight.
+    whole.  Values that no target names get no weight.  If the targets
+    contradict each other, the last dimension's hold and the others come close.
     """
     cells = cells.where("tokens > 0")
     total = cells.agg(F.sum("tokens").cast("double").alias("t"))
@@ -47,6 +49,7 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     targets = {dimension: stored(table, "mixing-targets") for dimension, table in targets.items()}
     for _ in range(MAX_ROUNDS):
         off = F.lit(0.0)
+        cells = cells.drop("off")
         for dimension, table in targets.items():
             now = cells.groupBy(dimension).agg(F.sum("weight").alias("now"))
             factors = table.join(now, dimension).select(dimension, (F.col("target") / F.col("now")).alias(f"by_{dimension}"))
@@ -54,9 +57,8 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
             off = F.greatest(off, F.abs(F.col(f"by_{dimension}") - 1))
         cells = stored(cells.withColumn("off", off).drop(*[f"by_{d}" for d in targets]), "mixing-cells")
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
-            return cells.drop("off")
-        cells = cells.drop("off")
-    raise ValueError("no weights meet all targets; some value occurs only in cells that another target excludes")
+            break
+    return cells.drop("off")
 
 
 def mix_documents(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, powers: dict[str, float],

@@ -23,9 +23,9 @@ from goldleaf.llm.quality_rules import apply_quality_rules
 from goldleaf.llm.repeated_passages import remove_repeated_passages
 from goldleaf.llm.secrets import KINDS, find_secrets
 from goldleaf.llm.simhash import near_duplicates
-from goldleaf.llm.text import one_space, stored, text_of
+from goldleaf.llm.text import one_space, text_of
 from goldleaf.llm.tokens import count_tokens, token_pieces
-from goldleaf.session import checkpoint_dir
+from goldleaf.session import checkpoint_dir, stored
 
 #: Session key naming the folder of token counts kept from run to run.  When
 #: unset, a run starts with an empty folder of its own.

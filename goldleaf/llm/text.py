@@ -1,15 +1,12 @@
-"""Text expressions and intermediate storage shared by the corpus operators."""
+"""Text expressions and samples shared by the corpus operators."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.session import checkpoint_dir
-
 #: A word: a run of anything but the ASCII space, tab, line feed, vertical
 #: tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,18 +31,6 @@ def one_space(text: Column) -> Column:
     return F.regexp_replace(text, _UNEVEN_SPACE, " ")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    The table is computed once however often it is read, its lineage ends
-    here, and it outlives any executor.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def sampled_ids(rows: DataFrame, id_col: str, limit: int) -> DataFrame:
     """About ``limit`` of the distinct ids at most, all of them if there are fewer.
 

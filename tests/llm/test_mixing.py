@@ -36,3 +36,10 @@ def test_odd_rows(spark):
     found = mix(docs).collect()
     assert len(found) == len(ODD) + 1 and all(r.sampled for r in found if r.n_tokens == 0)
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_contradicting_targets_end(spark):
+    rows = [(i, "a b c", "x", "s") for i in range(9)] + [(i, "a b c", "y", "t") for i in range(9, 12)]
+    found = mix_documents(frame(spark, rows), {"source": F.col("source"), "lang": F.col("lang")}, words(),
+                          {"source": 0.0, "lang": 1.0}).collect()
+    assert len(found) == 12 and all(0 < r.probability <= 1 for r in found)
