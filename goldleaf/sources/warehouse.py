@@ -4,11 +4,17 @@ Tables live at ``<root>/<layer>/<table>`` and are registered in the session
 catalog as ``<layer>.<table>`` so they can be queried with SQL.  Every write
 replaces the whole table, which makes every load idempotent: rerunning a job
 after a stop rebuilds the same rows.
+
+A replacement is all or nothing.  Each load writes a new version folder, and
+Spark's commit marks it complete with a ``_SUCCESS`` file; readers take the
+newest complete version, so a load that fails leaves the old table as it was.
+Older versions stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +23,6 @@ from goldleaf.session import warehouse_root
 
 LAYERS = ("bronze", "silver", "gold")
 
-# Catalog entries this process created: (application id, layer, table) -> location.
-_REGISTERED: dict[tuple[str, str, str], str] = {}
-
 
 class Warehouse:
     """Layered table storage under one root folder."""
@@ -30,7 +33,15 @@ class Warehouse:
         self.register = register
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """Folder of the table's newest complete version."""
+        folder = f"{self.root}/{layer}/{name}"
+        jvm = self.spark._jvm
+        done = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+        found = done.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(done)
+        versions = sorted(status.getPath().getParent().getName() for status in found or ())
+        if not versions:
+            raise FileNotFoundError(f"{layer}.{name} has not been loaded yet: {folder}")
+        return f"{folder}/{versions[-1]}"
 
     def create_namespaces(self, layers=LAYERS) -> None:
         """Create the layer namespaces in the catalog if they are absent."""
@@ -51,30 +62,21 @@ class Warehouse:
         from pyspark.sql import Observation
         obs = Observation(observation_name)
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("overwrite").format("parquet")
+        writer = observed.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, name))
+        writer.save(f"{self.root}/{layer}/{name}/{time.time_ns():020d}")
         self._register(layer, name)
         return int(obs.get["rows"])
 
     def _register(self, layer: str, name: str) -> None:
-        """Point ``layer.name`` at the table's folder.
-
-        A table this session already registered at the same folder only has its
-        cached file listing refreshed; otherwise the entry is recreated.
-        """
+        """Point ``layer.name`` at the table's newest version."""
         if not self.register:
             return
-        key = (self.spark.sparkContext.applicationId, layer, name)
         location = self.path(layer, name)
-        if _REGISTERED.get(key) == location and self.spark.catalog.tableExists(f"{layer}.{name}"):
-            self.spark.catalog.refreshTable(f"{layer}.{name}")
-            return
         self._namespace(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}'")
-        _REGISTERED[key] = location
 
     def read(self, layer: str, name: str, schema: str | None = None, cols=None) -> DataFrame:
         """Read a stored table, optionally with a declared schema or only some columns.
