@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.llm.text import text_of
+from goldleaf.operators.joins import broadcast_if_small
 from goldleaf.session import stored
 
 ORDER = 4
@@ -171,9 +172,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     entropy = (PRIOR_CHARS * average - F.col("log_likelihood")) / (PRIOR_CHARS + F.col("n_chars"))
     points = F.percentile_approx(entropy, F.array(F.lit(0.5), F.lit(UPPER_QUANTILE)), F.lit(10_000))
     limit = (points[0] + SPREAD * (points[1] - points[0])).alias("limit")
-    limits = good.groupBy("lang").agg(limit)
+    limits = stored(good.groupBy("lang").agg(limit), "language-limits")
     overall = good.agg(limit).first()["limit"]
-    judged = scores.withColumn("entropy", entropy).join(limits, "lang", "left")
+    judged = scores.withColumn("entropy", entropy).join(broadcast_if_small(limits), "lang", "left")
     judged = judged.withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double"), F.lit(math.inf)))
     return judged.select(F.col("id").alias(id_col), F.exp("entropy").alias("perplexity"),
                          F.exp("limit").alias("max_perplexity"), (F.col("entropy") <= F.col("limit")).alias("kept"))
