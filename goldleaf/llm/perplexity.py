@@ -165,6 +165,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     model = spark.sparkContext.broadcast(train(texts.join(ids, "id", "left_semi").select("body")))
     scores = stored(texts.mapInArrow(_scorer(model), f"id {kind}, lang string, n_chars long, log_likelihood double"),
                     "log-likelihoods")
+    model.destroy()  # the scores are written, so no task asks for it again
 
     good = scores.join(ids, "id", "left_semi")
     total = good.agg(F.sum("log_likelihood"), F.sum("n_chars")).first()
