@@ -79,6 +79,8 @@ def mix_documents(docs: DataFrame, dimensions: dict[str, Column], tokens: Column
     rows = docs.select(F.col(id_col).alias("id"), *[F.col(c).alias(f"carry_{i}") for i, c in enumerate(carry)],
                        *[F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in dimensions.items()],
                        F.coalesce(tokens, F.lit(0)).cast("long").alias("n_tokens"))
+    if not carry:  # narrow rows: measure each text once, not again for the decision
+        rows = stored(rows, "measured-documents")
     cells = stored(rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")), "token-cells")
     targets = {name: tempered_targets(cells.where("tokens > 0"), name, powers[name]) for name in dimensions}
     fitted = fit_weights(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
