@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.plans import analysis, approx, checks, gold, refresh, reports, silver
 from goldleaf.plans.schemas import ARRIVALS_SCHEMA, GOLD_SCHEMAS, SOURCE_SCHEMAS, SOURCE_TABLES
-from goldleaf.session import as_of_date, run_timestamp
+from goldleaf.session import as_of_date, run_timestamp, stored
 from goldleaf.sources.files import read_parquet_table, read_sources, spread_narrow_input
 from goldleaf.sources.warehouse import Warehouse
 
@@ -454,16 +454,18 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming jobs read one extract of ``source_dir`` as a stream of files and
 # run until every available file is processed.  Their checkpoints and tables
 # live in a folder of their own per (job, source) under the warehouse root,
-# so rerunning a job resumes from its recorded progress.
+# so rerunning a job resumes from its recorded progress.  Dimensions that a job
+# looks up are stored first and stay fixed while it runs; once they change, the
+# job starts over, so that its table never mixes two numberings of the keys.
 
 #: Extract files taken per micro-batch; a backlog is worked off in several
 #: bounded batches.  Session key ``goldleaf.stream.maxFilesPerTrigger``.
 STREAM_FILES_PER_BATCH = 1000
 
 
-def _stream(spark: SparkSession, source_dir: str, job: str, name: str):
+def _stream(spark: SparkSession, source_dir: str, job: str, name: str, *lookups: DataFrame):
     from goldleaf.streaming.core import read_extract_stream, stream_home
-    home = stream_home(spark, job, f"{source_dir.rstrip('/')}/{name}")
+    home = stream_home(spark, job, f"{source_dir.rstrip('/')}/{name}", *lookups)
     per_batch = int(spark.conf.get("goldleaf.stream.maxFilesPerTrigger", str(STREAM_FILES_PER_BATCH)))
     # A stream takes a folder or a pattern; the pattern matches an extract that is one file as well.
     return read_extract_stream(spark, f"{source_dir}/{name}.parque[t]", SOURCE_SCHEMAS[name], None, per_batch), home
@@ -486,8 +488,8 @@ def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_country_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from goldleaf.streaming import pipelines
-    customers, _ = _dims(spark, source_dir)
-    stream, home = _stream(spark, source_dir, "country_sales", "crm_sales_details")
+    customers = stored(_dims(spark, source_dir)[0].select("customer_id", "country"), "stream-customers")
+    stream, home = _stream(spark, source_dir, "country_sales", "crm_sales_details", customers)
     return pipelines.country_sales_totals(stream, customers, home)
 
 
@@ -509,5 +511,7 @@ def sales_quality_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     from goldleaf.streaming import pipelines
     customers, products = _dims(spark, source_dir)
-    stream, home = _stream(spark, source_dir, "fact_incremental", "crm_sales_details")
+    customers = stored(customers.select("customer_key", "customer_id"), "stream-customers")
+    products = stored(products.select("product_key", "product_number"), "stream-products")
+    stream, home = _stream(spark, source_dir, "fact_incremental", "crm_sales_details", customers, products)
     return pipelines.append_fact_sales(stream, products, customers, home)

@@ -9,19 +9,24 @@ cluster they point at storage every executor can reach.
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Session options every warehouse job benefits from.  Adaptive execution
 #: re-plans joins from runtime sizes, coalesces small shuffle partitions and
-#: splits skewed join partitions.
+#: splits skewed join partitions.  Streams that keep a row per customer hold
+#: their state in RocksDB, outside the executors' heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 #: Session key naming the warehouse root folder.  When unset, the catalog's
@@ -84,11 +89,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Root folder of the bronze, silver and gold layers."""
+    """Root folder of the bronze, silver and gold layers.
+
+    An error on a cluster whose session names no folder: Spark's default lies
+    in the working folder of one machine, where executors cannot meet.
+    """
     root = spark.conf.get(WAREHOUSE_ROOT_KEY, None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/goldleaf"
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_cluster = not re.match(r"local(\[|$)", spark.sparkContext.master)
+    if on_cluster and folder.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse"):
+        raise ValueError(f"{folder} is local to this machine; set {WAREHOUSE_ROOT_KEY} to a folder "
+                         "that all executors share")
+    return folder + "/goldleaf"
 
 
 def as_of_date(spark: SparkSession) -> _dt.date:

@@ -6,12 +6,15 @@ batch result over the whole extract, with no row lost or doubled.
 """
 
 import datetime as dt
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from goldleaf import jobs
 from goldleaf.plans import schemas, silver
+from goldleaf.session import warehouse_root
 from goldleaf.streaming import core, pipelines
 
 
@@ -143,3 +146,39 @@ def test_country_totals_survive_a_restart_without_double_counting(spark, sf001,
         F.sum("sls_sales").alias("total_sales"), F.count(F.lit(1)).alias("order_lines"))
     assert _rows(out) == _rows(expected)
     assert _rows(again) == _rows(expected)
+
+
+def test_a_restart_after_customers_changed_leaves_no_old_key(spark, sf001, scratch):
+    names = ["crm_sales_details", "crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
+    src = jobs.sources(spark, sf001, names)
+    folder = f"{scratch}/extracts"
+    for name in names:
+        src[name].coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    before = _rows(jobs.fact_sales_incremental(spark, folder))
+    assert before == _rows(jobs.fact_sales(spark, folder))
+    jobs.sales_by_country_stream(spark, folder)
+
+    # Half of the customers leave, which numbers the others anew; more order lines arrive.
+    src["crm_cust_info"].where("cst_id % 2 = 0").write.mode("overwrite").parquet(f"{folder}/crm_cust_info.parquet")
+    src["crm_sales_details"].limit(50).write.mode("append").parquet(f"{folder}/crm_sales_details.parquet")
+    after = _rows(jobs.fact_sales_incremental(spark, folder))
+    assert after == _rows(jobs.fact_sales(spark, folder)) != before
+    lines = jobs.silver_sales(spark, folder)
+    customers = jobs.dim_customers(spark, folder)
+    expected = lines.join(customers, lines["sls_cust_id"] == customers["customer_id"]).groupBy("country").agg(
+        F.sum("sls_sales").alias("total_sales"), F.count(F.lit(1)).alias("order_lines"))
+    assert _rows(jobs.sales_by_country_stream(spark, folder)) == _rows(expected)
+
+
+def test_a_cluster_needs_a_shared_warehouse_folder():
+    class Context:
+        master = "yarn"
+
+    class Session:
+        sparkContext = Context()
+        conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+
+    with pytest.raises(ValueError, match="all executors share"):
+        warehouse_root(Session())
+    Session.conf = {"spark.sql.warehouse.dir": "hdfs://data/warehouse"}
+    assert warehouse_root(Session()) == "hdfs://data/warehouse/goldleaf"
