@@ -4,7 +4,7 @@ Tokens are summed per cell, a combination of source, language and topic.  The
 cells' weights are scaled to each dimension's targets in turn until all of
 them hold together.  A document is then kept with the ratio of its cell's
 weight to its cell's tokens as probability, so the sample's expected shares
-are the targets.
+are the targets.  Cells too scarce for that are kept whole.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ TOLERANCE = 0.001
 #: each other never settle, and fitting ends after this many.
 MAX_ROUNDS = 25
 
+#: Cells that fall short of their weight and are kept whole hold at most this
+#: share of all tokens together.  They cannot shrink the sample of the others.
+SCARCE_SHARE = 0.01
+
 
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """Target shares that flatten a dimension: its natural shares to a ``power``.
@@ -61,14 +65,31 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     return cells.drop("off")
 
 
+def _full_rate(fitted: DataFrame) -> float | None:
+    """The rate from which on cells are kept whole: the highest one outside the scarce cells.
+
+    Cells are summed by steps of one percent in their rate, so however many
+    there are, few rows are compared.
+    """
+    steps = fitted.where("rate > 0").groupBy(F.floor(F.log("rate") * 100).alias("step")).agg(
+        F.max("rate").alias("rate"), F.sum("tokens").alias("tokens")).collect()
+    spare = SCARCE_SHARE * sum(step["tokens"] for step in steps)
+    for step in sorted(steps, key=lambda step: -step["rate"]):
+        spare -= step["tokens"]
+        if spare < 0:
+            return step["rate"]
+    return None
+
+
 def mix_documents(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, powers: dict[str, float],
                   id_col: str = "doc_id", carry: Sequence[str] = (), seed: int = 0) -> DataFrame:
     """Decide which documents a mixture with tempered shares keeps.
 
     ``dimensions`` names the expressions to balance, ``tokens`` measures a
     document, and ``powers`` says how far each dimension is flattened.  The
-    sample is the largest that meets all targets without repeating a document:
-    the scarcest cell is kept whole.
+    sample is the largest that meets the targets without repeating a document,
+    but for the scarcest cells (``SCARCE_SHARE``): those are kept whole, below
+    their targets, and the others keep their proportions.
 
     Returns one row per input row: ``id_col``, the ``carry`` columns, the
     dimensions (NULL as the empty string), ``n_tokens``, ``probability`` and
@@ -84,8 +105,8 @@ def mix_documents(docs: DataFrame, dimensions: dict[str, Column], tokens: Column
     cells = stored(rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")), "token-cells")
     targets = {name: tempered_targets(cells.where("tokens > 0"), name, powers[name]) for name in dimensions}
     fitted = fit_weights(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
-    highest = fitted.agg(F.max("rate").alias("rate"))
-    rates = fitted.select(*dimensions, (F.col("rate") / highest.scalar()).alias("rate"))
+    full = F.lit(_full_rate(fitted)).cast("double")
+    rates = fitted.select(*dimensions, F.least(F.lit(1.0), F.col("rate") / full).alias("rate"))
     drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     probability = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0)
     return rows.join(rates, list(dimensions), "left").select(

@@ -30,6 +30,15 @@ def test_expected_shares_meet_the_targets(spark):
     assert drawn == pytest.approx(total, rel=0.15)
 
 
+def test_stray_row_leaves_the_others_their_share(spark):
+    rows = [(i, "a b c d e f g h i j", "x" if i % 4 else "y", "s") for i in range(2000)]
+    mix = lambda rows: {r.doc_id: r.probability for r in mix_documents(
+        frame(spark, rows), {"source": F.col("source"), "lang": F.col("lang")}, words(), {"source": 0.8, "lang": 0.8}).collect()}
+    alone, beside = mix(rows), mix([*rows, (2000, "a b c", "z", "t")])
+    assert beside.pop(2000) == 1
+    assert beside == pytest.approx(alone, rel=0.01)
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ODD + [ODD[0]])
     mix = lambda d: mix_documents(d, {"source": F.col("source")}, words(), {"source": 1.0}, carry=["kept"])
