@@ -36,9 +36,10 @@ _PART = 1 << 20
 PRIOR_CHARS = 100
 
 #: The limit is the median plus this many times the distance from the median
-#: to the upper quantile, both over the logarithm of trusted perplexities.
+#: to the upper quantile, both over the logarithm of trusted perplexities.  Few
+#: trusted documents would not show a quantile near 1 itself.
 UPPER_QUANTILE = 0.95
-SPREAD = 5.0
+SPREAD = 2.5
 
 _OTHER_MARK, _OTHER = 34, 47
 

@@ -1,6 +1,8 @@
+import math
 import random
 import re
 from collections import Counter
+from statistics import mean, stdev
 
 from corpus import ODD, frame, prose
 
@@ -46,6 +48,13 @@ def test_both_classifiers_drop_litter_only(spark):
         assert len(kept) >= 0.98 * sum(r[0] % 2 == 0 for r in rows)
 
 
+def test_limit_stays_near_trusted_text(spark):
+    docs = frame(spark, [r for r in mixed_corpus() if r[0] % 2 == 0])
+    found = classify_quality(docs, docs.select("doc_id")).collect()
+    trusted = [math.log(r.perplexity) for r in found]
+    assert math.log(found[0].max_perplexity) < mean(trusted) + 6 * stdev(trusted)
+
+
 def test_perplexity_of_odd_rows(spark):
     docs = frame(spark, ODD + [ODD[0]])
     nobody = docs.limit(0).select("doc_id")
