@@ -55,6 +55,16 @@ def test_limit_stays_near_trusted_text(spark):
     assert math.log(found[0].max_perplexity) < mean(trusted) + 6 * stdev(trusted)
 
 
+def test_swapped_letters_of_other_scripts_are_noticed(spark):
+    """Made-up Cyrillic prose, and the same with every letter moved by twelve places."""
+    moved = lambda text, by: re.sub("[a-z]", lambda c: chr(ord(c[0]) - ord("a") + 0x430 + by), text)
+    rng = random.Random(3)
+    rows = [(i, moved(prose(rng, 120, longest=2), 12 * (i % 2)), "xx", "a") for i in range(100, 300)]
+    docs, trusted = frame(spark, rows), frame(spark, [r for r in rows if r[0] % 4 == 0]).select("doc_id")
+    kept = {r.doc_id for r in classify_quality(docs, trusted).collect() if r.kept}
+    assert not any(i % 2 for i in kept) and len(kept) >= 95
+
+
 def test_perplexity_of_odd_rows(spark):
     docs = frame(spark, ODD + [ODD[0]])
     nobody = docs.limit(0).select("doc_id")
