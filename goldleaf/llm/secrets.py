@@ -1,8 +1,8 @@
 """Find secrets in text: known shapes, and strings that look random.
 
 Known shapes are patterns.  Random-looking strings are runs of one character
-class in which some window of 20 characters has a high Shannon entropy, unless
-an allow list explains them.  Only the lengths between matches leave a text;
+class in which some window of 20 characters has a high Shannon entropy for that
+class, unless an allow list explains them.  Only the lengths between matches leave a text;
 running sums turn them into positions.
 """
 
@@ -25,13 +25,21 @@ WINDOW = 20
 ALLOWED = (
     r"[A-Za-z]+",
     r"[0-9]+",
-    r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+    r"(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     r"[a-z]+([-_/][a-z]+)+",
     r".*EXAMPLE.*",
     r"AKIA[A-Z0-9]{16,}",
     r"[0-9a-f]{24,}",
 )
 
+#: The entropy that makes an unbroken run of letters and digits look random, by
+#: its characters: 99 % of random strings of 20 such characters reach it.
+#: Upper case includes base32.  ``random_hex`` judges the hexadecimal runs.
+CLASS_BITS = ((r"[a-z0-9]+", 3.42), (r"[A-Z0-9]+", 3.34), (r"[A-Za-z0-9]+", 3.64))
+
+#: The same for runs with other characters, which are often joined words.
+MIXED_BITS = 3.9
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -74,13 +82,24 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     return let(F.split(text, ""), slide)
 
 
-def _looks_random(bits: float) -> Callable[[Column], Column]:
-    def test(text: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in ALLOWED:
-            allowed = allowed | text.rlike(f"^(?:{pattern})$")
-        return F.when(allowed, False).otherwise(F.coalesce(peak_entropy(text) >= bits, F.lit(False)))
-    return test
+def _explained(text: Column) -> Column:
+    return text.rlike("^(?:" + "|".join(f"(?:{pattern})" for pattern in ALLOWED) + ")$")
+
+
+def _looks_random(text: Column, bits: Column) -> Column:
+    return F.when(_explained(text), False).otherwise(F.coalesce(peak_entropy(text) >= bits, F.lit(False)))
+
+
+def _random_run(text: Column) -> Column:
+    """Whether a run, or an unbroken part of it, looks random for its class of characters."""
+    def bits(part: Column) -> Column:
+        limit = F.when(part.rlike("^[0-9A-Fa-f]+$"), MIXED_BITS)
+        for pattern, least in CLASS_BITS:
+            limit = limit.when(part.rlike(f"^{pattern}$"), least)
+        return limit.otherwise(MIXED_BITS)
+
+    parts = F.regexp_extract_all(text, F.lit(f"[A-Za-z0-9]{{{WINDOW},}}"), F.lit(0))
+    return ~_explained(text) & F.exists(F.array_distinct(F.concat(F.array(text), parts)), lambda part: _looks_random(part, bits(part)))
 
 
 #: The known shapes come first; spans with equal starts keep this order.
@@ -89,8 +108,8 @@ KINDS = (
          lambda value: F.length(value) >= 6, tested_group=2),
     Kind("access", r"AKIA[A-Z0-9]+", lambda text: F.length(text) >= 20),
     Kind("hex", r"[0-9a-f]{24,}", lambda text: F.lit(True)),
-    Kind("random_hex", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}+", _looks_random(3.0)),
-    Kind("random_base64", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", _looks_random(3.9)),
+    Kind("random_hex", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}+", lambda text: _looks_random(text, F.lit(3.0))),
+    Kind("random_base64", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", _random_run),
 )
 
 
