@@ -25,6 +25,8 @@ from goldleaf.llm.secrets import KINDS, find_secrets
 from goldleaf.llm.simhash import near_duplicates
 from goldleaf.llm.text import one_space, text_of
 from goldleaf.llm.tokens import count_tokens, token_pieces
+from goldleaf.llm.vector_codes import codebooks_digest, compress_vectors
+from goldleaf.operators.joins import broadcast_if_small
 from goldleaf.session import checkpoint_dir, stored
 
 #: Session key naming the folder of token counts kept from run to run.  When
@@ -48,6 +50,11 @@ LANGUAGE_FOLDS = 5
 #: How far the mixture flattens each dimension (1: natural shares, 0: equal ones).
 MIXING_POWERS = {"source": 0.8, "lang": 0.8, "topic": 1.0}
 
+#: Vector codes: parts of a vector, entries of a part's codebook, and rounds of learning.
+VECTOR_PARTS = 8
+CODEBOOK_ENTRIES = 16
+CODEBOOK_ROUNDS = 6
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -156,3 +163,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(_documents(spark, folder))
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all vectors of ``embeddings.parquet`` to codes of eight bytes, with the error per vector and label."""
+    coded, codebooks = compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), VECTOR_PARTS,
+                                        CODEBOOK_ENTRIES, CODEBOOK_ROUNDS, carry=["label"])
+    coded = stored(coded, "vector-codes")
+    totals = broadcast_if_small(coded.groupBy("label").agg(F.sum("error").alias("label_error"))).alias("t")
+    return coded.alias("c").join(totals, F.col("c.label").eqNullSafe(F.col("t.label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
