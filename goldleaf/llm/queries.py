@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.llm.alignment import align_texts, count_links
 from goldleaf.llm.exact_dedup import exact_duplicates
 from goldleaf.llm.language_id import identify_languages
 from goldleaf.llm.mixing import mix_documents
@@ -65,8 +66,8 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,3 +175,11 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return coded.alias("c").join(totals, F.col("c.label").eqNullSafe(F.col("t.label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and say how usual its links are."""
+    aligned = align_texts(_documents(spark, folder), _tokenizer(), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = count_links(aligned.select("*", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
