@@ -19,6 +19,8 @@ from goldleaf.llm.exact_dedup import exact_duplicates
 from goldleaf.llm.language_id import identify_languages
 from goldleaf.llm.mixing import mix_documents
 from goldleaf.llm.packing import pack_sequences
+from goldleaf.llm.personal_data import KINDS as PERSONAL_KINDS
+from goldleaf.llm.personal_data import KNOWN, find_personal_data
 from goldleaf.llm.perplexity import classify_quality
 from goldleaf.llm.quality_rules import apply_quality_rules
 from goldleaf.llm.repeated_passages import remove_repeated_passages
@@ -183,3 +185,21 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     counted = count_links(aligned.select("*", digest).drop("groups"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document, listed as ``kind:start:end``."""
+    names = F.array(*[F.lit(kind.name) for kind in PERSONAL_KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
+
+    def of(place: int) -> Column:
+        return F.filter("spans", lambda s: s["kind"] == place)
+
+    of_kind = [of(place) for place in range(len(KNOWN))]
+    counts = [F.size(spans).cast("long").alias(f"n_{kind.name}") for kind, spans in zip(KNOWN, of_kind)]
+    by_kind = F.concat(*of_kind, F.filter("spans", lambda s: s["kind"] >= len(KNOWN)))
+    return find_personal_data(_documents(spark, folder)).select(
+        "doc_id", *counts, F.sha2(listed(F.concat(*of_kind)), 256).alias("base_sha256"), listed(by_kind).alias("spans"))
