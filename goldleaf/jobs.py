@@ -28,7 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.plans import analysis, approx, checks, gold, refresh, reports, silver
-from goldleaf.plans.schemas import ARRIVALS_SCHEMA, GOLD_SCHEMAS, SOURCE_SCHEMAS, SOURCE_TABLES
+from goldleaf.plans.schemas import (
+    ARRIVALS_SCHEMA,
+    CREATE_TIME_COLUMN,
+    GOLD_SCHEMAS,
+    SILVER_SCHEMAS,
+    SOURCE_SCHEMAS,
+    SOURCE_TABLES,
+)
 from goldleaf.session import as_of_date, run_timestamp, stored
 from goldleaf.sources.files import read_parquet_table, read_sources, spread_narrow_input
 from goldleaf.sources.warehouse import Warehouse
@@ -452,9 +459,10 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 #
 # Streaming jobs read one extract of ``source_dir`` as a stream of files and
-# run until every available file is processed.  Their checkpoints and tables
-# live in a folder of their own per (job, source) under the warehouse root,
-# so rerunning a job resumes from its recorded progress.  Dimensions that a job
+# run until every available file is processed.  Order lines join the stored
+# bronze, silver and gold tables (``streaming.stored_sales``).  The checkpoints
+# and tables of running totals live in a folder of their own per (job, source)
+# under the warehouse root.  Rerunning a job resumes from its recorded progress.  Dimensions that a job
 # looks up are stored first and stay fixed while it runs; once they change, the
 # job starts over, so that its table never mixes two numberings of the keys.
 
@@ -471,14 +479,23 @@ def _stream(spark: SparkSession, source_dir: str, job: str, name: str, *lookups:
     return read_extract_stream(spark, f"{source_dir}/{name}.parque[t]", SOURCE_SCHEMAS[name], None, per_batch), home
 
 
+def _append_sales(spark: SparkSession, source_dir: str, layer: str) -> DataFrame:
+    """Add the extract's order lines to a layer's stored sales table, and read it."""
+    from goldleaf.streaming import stored_sales
+    wh = Warehouse(spark)
+    stored_sales.start_over_unless_from(wh, layer, f"{source_dir}/crm_sales_details.parquet")
+    stored_sales.append_sales(_stream(spark, source_dir, "sales", "crm_sales_details")[0], wh, [layer])
+    return wh.read(layer, stored_sales.SALES_TABLES[layer])
+
+
 def sales_landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    from goldleaf.streaming import pipelines
-    return pipelines.land_sales(*_stream(spark, source_dir, "sales_landing", "crm_sales_details"))
+    """Append arriving order lines to the stored bronze sales table."""
+    return _append_sales(spark, source_dir, "bronze")
 
 
 def sales_stream_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
-    from goldleaf.streaming import pipelines
-    return pipelines.cleanse_sales(*_stream(spark, source_dir, "sales_cleanse", "crm_sales_details"))
+    """Clean arriving order lines and append them to the stored silver sales table."""
+    return _append_sales(spark, source_dir, "silver").drop(CREATE_TIME_COLUMN)
 
 
 def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -494,8 +511,12 @@ def sales_by_country_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge arriving customer records by id; the result becomes the stored silver table."""
     from goldleaf.streaming import pipelines
-    return pipelines.upsert_customers(*_stream(spark, source_dir, "customer_upsert", "crm_cust_info"))
+    wh, schema = Warehouse(spark), SILVER_SCHEMAS["crm_cust_info"]
+    merged = pipelines.upsert_customers(*_stream(spark, source_dir, "customer_upsert", "crm_cust_info"))
+    wh.typed_reload(merged, "silver", "crm_cust_info", schema, CREATE_TIME_COLUMN, run_timestamp())
+    return wh.read("silver", "crm_cust_info").drop(CREATE_TIME_COLUMN)
 
 
 def product_history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -509,9 +530,18 @@ def sales_quality_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    from goldleaf.streaming import pipelines
-    customers, products = _dims(spark, source_dir)
-    customers = stored(customers.select("customer_key", "customer_id"), "stream-customers")
-    products = stored(products.select("product_key", "product_number"), "stream-products")
-    stream, home = _stream(spark, source_dir, "fact_incremental", "crm_sales_details", customers, products)
-    return pipelines.append_fact_sales(stream, products, customers, home)
+    """Append arriving order lines to the stored gold fact, with keys of the stored dimensions.
+
+    The dimensions are built first.  If they differ from the stored ones, they
+    replace them, and the fact starts over, so that it never mixes two
+    numberings of the keys.
+    """
+    from goldleaf.streaming.core import content_digest
+    wh = Warehouse(spark)
+    for name, dim in zip(("dim_customers", "dim_products"), _dims(spark, source_dir)):
+        dim = stored(dim, name)
+        if not wh.versions("gold", name) or content_digest(wh.read("gold", name)) != content_digest(dim):
+            wh.replace_table(dim, "gold", name)
+            wh.replace_table(spark.createDataFrame([], GOLD_SCHEMAS["fact_sales"]), "gold", "fact_sales",
+                             spark.createDataFrame([], "file string"))
+    return _append_sales(spark, source_dir, "gold")

@@ -28,6 +28,9 @@ from goldleaf.plans.schemas import (
 from goldleaf.session import run_timestamp
 from goldleaf.sources.warehouse import LAYERS, Warehouse, audit_stamp
 
+#: Source tables whose stored versions streams add rows to.
+STREAMED_TABLES = ("crm_sales_details",)
+
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("rows", T.LongType())])
 LAYER_COUNT_SCHEMA = T.StructType([T.StructField("layer", T.StringType()),
@@ -46,7 +49,8 @@ def land_bronze(wh: Warehouse, sources: Mapping[str, DataFrame],
     wh.create_namespaces(["bronze"])
     counts = []
     for name, df in sources.items():
-        counts.append((name, wh.replace_table(audit_stamp(df, LOAD_TIME_COLUMN, loaded_at), "bronze", name)))
+        files = wh.extract_files(df) if name in STREAMED_TABLES else None
+        counts.append((name, wh.replace_table(audit_stamp(df, LOAD_TIME_COLUMN, loaded_at), "bronze", name, files)))
     return counts
 
 
@@ -62,7 +66,8 @@ def refresh_silver(wh: Warehouse, as_of: _dt.date, created_at: _dt.datetime | No
     bronze = bronze or read_layer(wh, "bronze", SOURCE_TABLES, SOURCE_SCHEMAS)
     wh.create_namespaces(["silver"])
     tables = silver.build_silver(bronze, as_of, created_at=False)
-    return [(name, wh.typed_reload(df, "silver", name, SILVER_SCHEMAS[name], CREATE_TIME_COLUMN, created_at))
+    return [(name, wh.typed_reload(df, "silver", name, SILVER_SCHEMAS[name], CREATE_TIME_COLUMN, created_at,
+                                   wh.extract_files(bronze[name]) if name in STREAMED_TABLES else None))
             for name, df in tables.items()]
 
 
@@ -80,7 +85,8 @@ def refresh_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None =
     customers = wh.read("gold", "dim_customers", GOLD_SCHEMAS["dim_customers"])
     products = wh.read("gold", "dim_products", GOLD_SCHEMAS["dim_products"])
     fact = gold.fact_sales(silver_tables["crm_sales_details"], products, customers)
-    counts.append(("fact_sales", wh.replace_table(fact, "gold", "fact_sales")))
+    files = wh.extract_files(silver_tables["crm_sales_details"])
+    counts.append(("fact_sales", wh.replace_table(fact, "gold", "fact_sales", files)))
     return counts
 
 

@@ -5,13 +5,12 @@ its job, runs until every available file is processed, and returns the
 resulting table as a batch DataFrame.  Cleaning rules are the batch rules
 (``goldleaf.plans.silver``), so streamed and batch tables agree row for row.
 
-Exactly-once effects come from Spark's own machinery:
+Running totals and merged tables are streaming aggregations whose state is
+kept in the checkpoint.  No watermark is set, so a row is never dropped for
+arriving late, and each batch's complete result replaces the table.
 
-* appends go to the Parquet file sink, whose commit log ignores a retried
-  batch;
-* running totals and merged tables are streaming aggregations whose state is
-  kept in the checkpoint; no watermark is set, so a row is never dropped for
-  arriving late, and each batch's complete result replaces the table.
+``goldleaf.streaming.stored_sales`` adds arriving order lines to the stored
+tables of the warehouse.
 """
 
 from __future__ import annotations
@@ -43,23 +42,6 @@ def _spark(df: DataFrame):
     return df.sparkSession
 
 
-def land_sales(stream: DataFrame, home: StreamHome) -> DataFrame:
-    """Append arriving order lines to the bronze sales table, stamped per batch."""
-    target = home.table("bronze", "crm_sales_details")
-    stamped = stream.withColumn(LOAD_TIME_COLUMN, F.current_timestamp())
-    run_until_caught_up(stamped.writeStream.format("parquet").outputMode("append"),
-                        home.checkpoint("landing"), target)
-    return _spark(stream).read.parquet(target)
-
-
-def cleanse_sales(stream: DataFrame, home: StreamHome) -> DataFrame:
-    """Clean arriving order lines with the silver rules and append them."""
-    target = home.table("silver", "crm_sales_details")
-    run_until_caught_up(silver.clean_sales(stream).writeStream.format("parquet").outputMode("append"),
-                        home.checkpoint("cleanse"), target)
-    return _spark(stream).read.parquet(target)
-
-
 def monthly_sales_totals(stream: DataFrame, home: StreamHome) -> DataFrame:
     """Running sales and line counts per order month of the cleaned lines."""
     target = home.table("gold", "monthly_sales")
@@ -166,22 +148,3 @@ def sales_quality_counts(stream: DataFrame, home: StreamHome) -> DataFrame:
     run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(overwrite_with(target, unpivot)),
                         home.checkpoint("quality"))
     return _spark(stream).read.parquet(target)
-
-
-def append_fact_sales(stream: DataFrame, products: DataFrame, customers: DataFrame,
-                      home: StreamHome) -> DataFrame:
-    """Append arriving lines to the gold fact with keys from fixed dimensions.
-
-    Each micro-batch is cleaned and passed through the batch fact builder
-    (``gold.fact_sales``): left lookups, a NULL key on a miss, one row per
-    matching dimension row, dimensions broadcast when proven small and hot
-    customers salted otherwise.  Each batch lands in its own folder, so a
-    retried batch replaces exactly its own rows.
-    """
-    target = home.table("gold", "fact_sales")
-
-    def facts(batch: DataFrame) -> DataFrame:
-        return gold.fact_sales(silver.clean_sales(batch), products, customers)
-
-    run_until_caught_up(stream.writeStream.foreachBatch(write_batch_folder(target, facts)), home.checkpoint("fact"))
-    return read_batch_folders(_spark(stream), target, GOLD_SCHEMAS["fact_sales"]).select(*FACT_COLUMNS)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from goldleaf import jobs
 from goldleaf.plans import schemas, silver
 from goldleaf.session import warehouse_root
-from goldleaf.streaming import core, pipelines
+from goldleaf.sources.warehouse import Warehouse
+from goldleaf.streaming import core, pipelines, stored_sales
 
 
 def _land(df, folder, parts, start):
@@ -36,15 +37,21 @@ def _rows(df, cols=None):
     return Counter(tuple(r) for r in df.select(*(cols or df.columns)).collect())
 
 
+def _stored(spark, stream, wh, layer):
+    stored_sales.start_over_unless_from(wh, layer, "/in/")
+    stored_sales.append_sales(stream, wh, [layer])
+    return wh.read(layer, stored_sales.SALES_TABLES[layer])
+
+
 def test_landing_survives_a_restart(spark, sf001, scratch):
     sales = jobs.sources(spark, sf001, ["crm_sales_details"])["crm_sales_details"]
     first, rest = sales.randomSplit([0.5, 0.5], seed=3)
-    home = core.StreamHome(f"{scratch}/home")
+    wh = Warehouse(spark, f"{scratch}/home", register=False)
     _land(first, f"{scratch}/in", 2, 0)
-    pipelines.land_sales(_stream(spark, f"{scratch}/in", "crm_sales_details"), home)
+    _stored(spark, _stream(spark, f"{scratch}/in", "crm_sales_details"), wh, "bronze")
     _land(rest, f"{scratch}/in", 3, 10)
-    out = pipelines.land_sales(_stream(spark, f"{scratch}/in", "crm_sales_details"), home)
-    again = pipelines.land_sales(_stream(spark, f"{scratch}/in", "crm_sales_details"), home)
+    out = _stored(spark, _stream(spark, f"{scratch}/in", "crm_sales_details"), wh, "bronze")
+    again = _stored(spark, _stream(spark, f"{scratch}/in", "crm_sales_details"), wh, "bronze")
     cols = [c for c in sales.columns]
     assert _rows(out, cols) == _rows(sales)
     assert _rows(again, cols) == _rows(sales)
@@ -53,10 +60,10 @@ def test_landing_survives_a_restart(spark, sf001, scratch):
 
 def test_cleansing_stream_equals_batch_silver(spark, sf001, scratch):
     sales = jobs.sources(spark, sf001, ["crm_sales_details"])["crm_sales_details"]
-    home = core.StreamHome(f"{scratch}/home")
+    wh = Warehouse(spark, f"{scratch}/home", register=False)
     _land(sales, f"{scratch}/in", 4, 0)
-    out = pipelines.cleanse_sales(_stream(spark, f"{scratch}/in", "crm_sales_details"), home)
-    assert _rows(out) == _rows(silver.clean_sales(sales))
+    out = _stored(spark, _stream(spark, f"{scratch}/in", "crm_sales_details"), wh, "silver")
+    assert _rows(out.drop("dwh_create_date")) == _rows(silver.clean_sales(sales))
 
 
 def test_monthly_totals_count_late_rows_once(spark, sf001, scratch):
@@ -116,11 +123,11 @@ def test_quality_counts_match_the_checks(spark, sf001, scratch):
 
 def test_incremental_fact_equals_batch_fact(spark, sf001, scratch):
     sales = jobs.sources(spark, sf001, ["crm_sales_details"])["crm_sales_details"]
-    customers, products = jobs._dims(spark, sf001)
-    home = core.StreamHome(f"{scratch}/home")
+    wh = Warehouse(spark, f"{scratch}/home", register=False)
+    for name, dim in zip(("dim_customers", "dim_products"), jobs._dims(spark, sf001)):
+        wh.replace_table(dim, "gold", name)
     _land(sales, f"{scratch}/in", 3, 0)
-    out = pipelines.append_fact_sales(_stream(spark, f"{scratch}/in", "crm_sales_details"), products,
-                                      customers, home)
+    out = _stored(spark, _stream(spark, f"{scratch}/in", "crm_sales_details"), wh, "gold")
     batch = jobs.fact_sales(spark, sf001)
     assert _rows(out) == _rows(batch)
 
