@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.operators.sessions import gap_sessions
 from goldleaf.plans import analysis, approx, checks, gold, refresh, reports, silver
 from goldleaf.plans.schemas import (
     ARRIVALS_SCHEMA,
@@ -456,6 +457,24 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_column_profile(sources(spark, source_dir, SOURCE_TABLES))
 
 
+#: Idle time that ends a visit.
+VISIT_IDLE_SECONDS = 4 * 3600
+
+
+def event_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits of each user: events without a pause of more than four hours."""
+    events = spark.read.parquet(f"{source_dir}/events.parquet").select("user_id", "ts", "event_type")
+    purchase = F.coalesce(F.col("event_type") == "purchase", F.lit(False)).cast("bigint")
+    return gap_sessions(events, ["user_id"], "ts", VISIT_IDLE_SECONDS,
+                        {"events": F.lit(1).cast("bigint"), "purchases": purchase})
+
+
+def unmatched_customer_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers that unmatched ERP customer numbers were probably meant for."""
+    s = _silver(spark, source_dir, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"], created_at=False)
+    return analysis.unmatched_customer_links(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
 # ---------------------------------------------------------------- streaming
 #
 # Streaming jobs read one extract of ``source_dir`` as a stream of files and

@@ -7,11 +7,12 @@ product that holds a large share of them is a few rows by then.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions import parse_int_date
 from goldleaf.operators.joins import broadcast_if_small
+from goldleaf.operators.near_keys import nearest_keys
 from goldleaf.operators.relational import drop_null_keys, order_by, period_start
 from goldleaf.plans.silver import clean_customer_columns
 
@@ -114,3 +115,27 @@ def customer_dimension_history(records: DataFrame) -> DataFrame:
         F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"),
         F.col("cst_marital_status").alias("marital_status"), F.col("cst_gndr").alias("gender"),
         F.col("cst_create_date").alias("valid_from"), F.date_sub(F.min("cst_create_date").over(later), 1).alias("valid_to"))
+
+
+def unmatched_customer_links(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customers that ERP numbers without a CRM customer were probably meant for.
+
+    Each ERP table is taken by itself.  A number that no customer has is linked
+    to the nearest customer numbers that the table does not use: equal but for
+    letter case and the ERP prefix, or else one slip apart.  ``candidates`` says
+    how many links a number has.
+    """
+    known = customers.select("cst_key").where("cst_key IS NOT NULL").distinct()
+
+    def conformed(text: Column) -> Column:
+        return F.regexp_replace(F.upper(text), "^NAS", "")
+
+    def links(name: str, table: DataFrame) -> DataFrame:
+        used = table.select("cid").distinct()
+        unmatched = used.join(known, used["cid"] == known["cst_key"], "left_anti")
+        free = known.join(used, known["cst_key"] == used["cid"], "left_anti")
+        found = nearest_keys(unmatched, free, "cid", "cst_key", conformed)
+        return found.select(F.lit(name).alias("source_table"), "cid", F.col("cst_key").alias("customer_number"), "distance",
+                            F.count(F.lit(1)).over(Window.partitionBy("cid")).alias("candidates"))
+
+    return links("erp_cust_az12", demographics).union(links("erp_loc_a101", locations))
