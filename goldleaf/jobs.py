@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.operators.dependencies import inclusions, minimal_keys
 from goldleaf.operators.sessions import gap_sessions
 from goldleaf.plans import analysis, approx, checks, gold, refresh, reports, silver
 from goldleaf.plans.schemas import (
@@ -475,6 +476,21 @@ def unmatched_customer_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.unmatched_customer_links(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
+def candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies the rows of each raw extract."""
+    found = [(name, ",".join(key), len(key)) for name, table in sources(spark, source_dir).items() for key in minimal_keys(table)]
+    return spark.createDataFrame(found, "table_name string, key_columns string, column_count int")
+
+
+#: Least share of a column's cells, in percent, that must match for it to be a possible reference.
+REFERENCE_PERCENT = 95
+
+
+def inclusion_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the cleaned tables that could refer to columns of other ones."""
+    return inclusions(_silver(spark, source_dir, created_at=False), REFERENCE_PERCENT)
+
+
 # ---------------------------------------------------------------- streaming
 #
 # Streaming jobs read one extract of ``source_dir`` as a stream of files and
