@@ -11,7 +11,6 @@ ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,6 @@ UNDETERMINED = "und"
 #: A text is ambiguous if the best language's score is below this.
 CLEAR_SCORE = 0.8
 
-_LETTER = re.compile(r"[^\W\d_]")
 _PART = 1 << 20
 
 
@@ -81,7 +79,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its score between 0 and 1."""
-        if not self.languages or not _LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         if len(self.languages) == 1:
             return self.languages[0], 1.0

@@ -38,19 +38,22 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
     return natural.select(dimension, (F.col("t") / total.scalar()).alias("target"))
 
 
-def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
+def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> tuple[DataFrame, float]:
     """Scale the cells' tokens until every dimension has its target shares.
 
     ``cells`` has ``tokens`` and one column per dimension without NULL;
     ``targets`` maps each dimension to a table of its values and their
     ``target`` shares.  Returns the cells with their ``weight``, a share of the
-    whole.  Values that no target names get no weight.  If the targets
-    contradict each other, the last dimension's hold and the others come close.
+    whole, and how far at most a share was off its target in the last round,
+    relative to the share.  Values that no target names get no weight.  If the
+    targets contradict each other, the last dimension's hold and the others come
+    close.
     """
     cells = cells.where("tokens > 0")
     total = cells.agg(F.sum("tokens").cast("double").alias("t"))
     cells = stored(cells.withColumn("weight", F.col("tokens") / total.scalar()), "mixing-cells")
     targets = {dimension: stored(table, "mixing-targets") for dimension, table in targets.items()}
+    most = 0.0
     for _ in range(MAX_ROUNDS):
         off = F.lit(0.0)
         cells = cells.drop("off")
@@ -60,9 +63,10 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
             cells = cells.join(factors, dimension).withColumn("weight", F.col("weight") * F.col(f"by_{dimension}"))
             off = F.greatest(off, F.abs(F.col(f"by_{dimension}") - 1))
         cells = stored(cells.withColumn("off", off).drop(*[f"by_{d}" for d in targets]), "mixing-cells")
-        if (cells.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
+        most = cells.agg(F.max("off")).first()[0] or 0.0
+        if most <= tolerance:
             break
-    return cells.drop("off")
+    return cells.drop("off"), most
 
 
 def _full_rate(fitted: DataFrame) -> float | None:
@@ -92,8 +96,10 @@ def mix_documents(docs: DataFrame, dimensions: dict[str, Column], tokens: Column
     their targets, and the others keep their proportions.
 
     Returns one row per input row: ``id_col``, the ``carry`` columns, the
-    dimensions (NULL as the empty string), ``n_tokens``, ``probability`` and
-    ``sampled``.  The choice depends on the id and ``seed`` alone, so a rerun
+    dimensions (NULL as the empty string), ``n_tokens``, ``probability``,
+    ``sampled`` and ``off_target``, the same in all rows: how far a share of the
+    fitted weights is off its target at most (over ``TOLERANCE`` if the targets
+    contradict each other).  The choice depends on the id and ``seed`` alone, so a rerun
     makes the same one, and rows that repeat an id share it.  Documents
     without tokens weigh nothing and are kept.
     """
@@ -104,11 +110,13 @@ def mix_documents(docs: DataFrame, dimensions: dict[str, Column], tokens: Column
         rows = stored(rows, "measured-documents")
     cells = stored(rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")), "token-cells")
     targets = {name: tempered_targets(cells.where("tokens > 0"), name, powers[name]) for name in dimensions}
-    fitted = fit_weights(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
+    fitted, off_target = fit_weights(cells, targets)
+    fitted = fitted.withColumn("rate", F.col("weight") / F.col("tokens"))
     full = F.lit(_full_rate(fitted)).cast("double")
     rates = fitted.select(*dimensions, F.least(F.lit(1.0), F.col("rate") / full).alias("rate"))
     drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     probability = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0)
     return rows.join(rates, list(dimensions), "left").select(
         F.col("id").alias(id_col), *[F.col(f"carry_{i}").alias(c) for i, c in enumerate(carry)], *dimensions,
-        "n_tokens", probability.alias("probability"), (drawn < probability).alias("sampled"))
+        "n_tokens", probability.alias("probability"), (drawn < probability).alias("sampled"),
+        F.lit(off_target).alias("off_target"))

@@ -26,7 +26,7 @@ from goldleaf.llm.quality_rules import apply_quality_rules
 from goldleaf.llm.repeated_passages import remove_repeated_passages
 from goldleaf.llm.secrets import KINDS, find_secrets
 from goldleaf.llm.simhash import near_duplicates
-from goldleaf.llm.text import one_space, text_of
+from goldleaf.llm.text import estimated_tokens, one_space, text_of
 from goldleaf.llm.tokens import count_tokens, token_pieces
 from goldleaf.llm.vector_codes import codebooks_digest, compress_vectors
 from goldleaf.operators.joins import broadcast_if_small
@@ -150,10 +150,10 @@ def _topic(text: Column) -> Column:
 
 
 def mix(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Balance documents over sources, languages and topics; words and marks count as tokens."""
+    """Balance documents over sources, languages and topics by their estimated tokens."""
     text = text_of("text")
     return mix_documents(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": _topic(text)},
-                         F.regexp_count(text, F.lit(r"\w+|[^\w\s]+")), MIXING_POWERS, carry=carry)
+                         estimated_tokens(text), MIXING_POWERS, carry=carry)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

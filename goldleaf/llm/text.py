@@ -31,6 +31,15 @@ def one_space(text: Column) -> Column:
     return F.regexp_replace(text, _UNEVEN_SPACE, " ")
 
 
+def estimated_tokens(text: Column) -> Column:
+    """About as many tokens as a byte-level BPE learned from English makes of ``text``.
+
+    Up to five ASCII letters, three digits, or one other character are a token,
+    and ideographs and kana are two.
+    """
+    return F.regexp_count(text, F.lit(r"[A-Za-z]{1,5}|[0-9]{1,3}|[^\sA-Za-z0-9]")) + F.regexp_count(text, F.lit(r"[\u2E80-\uD7FF]"))
+
+
 def sampled_ids(rows: DataFrame, id_col: str, limit: int) -> DataFrame:
     """About ``limit`` of the distinct ids at most, all of them if there are fewer.
 

@@ -23,9 +23,9 @@ def test_held_out_texts(spark):
 
 
 def test_odd_rows(spark):
-    docs = frame(spark, ODD + [(50, "123 !?", "en", "a")])
+    docs = frame(spark, ODD + [(50, "123 !?", "en", "a"), (51, "½ ② Ⅳ", "en", "a")])
     found = {r.doc_id: r for r in identify_languages(docs, docs).collect()}
-    assert {i for i, r in found.items() if r.lang_pred == "und"} == {3, 4, 5, 50}
+    assert {i for i, r in found.items() if r.lang_pred == "und"} == {3, 4, 5, 50, 51}
     assert {r.lang_pred for r in identify_languages(docs, docs.limit(0)).collect()} == {"und"}
     assert identify_languages(docs.limit(0), docs).count() == 0
 

@@ -1,11 +1,14 @@
+import os
 import random
+from pathlib import Path
 
 import pytest
 from corpus import ODD, frame, prose
 from pyspark.sql import functions as F
 
-from goldleaf.llm.mixing import mix_documents
-from goldleaf.llm.text import text_of
+from goldleaf.llm.mixing import TOLERANCE, mix_documents
+from goldleaf.llm.text import estimated_tokens, text_of
+from goldleaf.llm.tokens import text_encoder
 
 
 def words():
@@ -17,6 +20,7 @@ def test_expected_shares_meet_the_targets(spark):
     rows = [(i, prose(rng, rng.randint(5, 50)), rng.choices("xyz", (6, 3, 1))[0], rng.choices("ab", (8, 2))[0]) for i in range(600)]
     mixed = mix_documents(frame(spark, rows), {"source": F.col("source"), "lang": F.col("lang")}, words(),
                           {"source": 0.0, "lang": 0.5}).collect()
+    assert {r.off_target <= TOLERANCE for r in mixed} == {True}
     assert len(mixed) == 600 and max(r.probability for r in mixed) == pytest.approx(1)
     total = sum(r.n_tokens * r.probability for r in mixed)
     for dimension, power in (("source", 0.0), ("lang", 0.5)):
@@ -52,3 +56,14 @@ def test_contradicting_targets_end(spark):
     found = mix_documents(frame(spark, rows), {"source": F.col("source"), "lang": F.col("lang")}, words(),
                           {"source": 0.0, "lang": 1.0}).collect()
     assert len(found) == 12 and all(0 < r.probability <= 1 for r in found)
+    assert {r.off_target > TOLERANCE for r in found} == {True}
+
+
+def test_estimated_tokens_follow_the_tokenizer(spark):
+    encode = text_encoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8"))
+    texts = ["The committee will consider its options for the next year.", "El niño está aquí y mañana volverá con más información.",
+             "Die Regierung überprüft größere Änderungen für öffentliche Gebäude.", "Правительство рассматривает изменение закона.",
+             "政府正在考虑明年修改法律的可能性。", "政府は来年法律を改正する。", "x = {'a': [1, 2, 30000]}"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", estimated_tokens(text_of("text")).alias("n")).collect()
+    for row in found:
+        assert 0.6 < row.n / len(encode(row.text)) < 1.5, row.text
