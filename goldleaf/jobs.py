@@ -108,7 +108,7 @@ def _summed(spark, source_dir, *by, joins=()) -> tuple[DataFrame, DataFrame, Dat
     """
     s = _silver(spark, source_dir, created_at=False)
     customers = gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    products = gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     totals = gold.summed_sales(s["crm_sales_details"], list(by), None if "products" in joins else products,
                                None if "customers" in joins else customers)
     return (totals, customers.withColumn("customer_key", F.col("customer_id")),

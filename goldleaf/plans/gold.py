@@ -68,17 +68,16 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return surrogate_key(rows, order, "customer_key").select(*DIM_CUSTOMER_COLUMNS)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions (derived end date NULL) with category.
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension without its surrogate key: current versions (derived end date NULL) with category.
 
-    The category table is small and fixed in size, so it is broadcast after
-    its size is checked.  Keys follow start date, product number, product id.
+    The category table is broadcast after its size is checked.
     """
     pn = current_versions(products, "prd_end_dt")
     pc = categories.select(F.col("id").alias("_pc_id"), F.col("cat").alias("category"),
                            F.col("subcat").alias("subcategory"), F.col("maintenance"))
     joined = pn.join(broadcast_if_small(pc), pn["cat_id"] == pc["_pc_id"], "left")
-    rows = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -88,8 +87,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension: ``product_rows`` numbered by start date, product number and product id."""
     order = ["start_date", "product_number", "product_id"]
-    return surrogate_key(rows, order, "product_key", fixed_size=True).select(*DIM_PRODUCT_COLUMNS)
+    return surrogate_key(product_rows(products, categories), order, "product_key").select(*DIM_PRODUCT_COLUMNS)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,

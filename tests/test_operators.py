@@ -56,15 +56,12 @@ def test_surrogate_key_is_dense_and_follows_the_global_order(spark):
 def test_surrogate_key_equals_a_global_row_number(spark):
     df = spark.range(0, 2000).select((F.col("id") * 7919 % 2000).alias("x")).repartition(5)
     mine = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k").collect()}
-    small = {r.x: r.k for r in windows.surrogate_key(df, ["x"], "k", fixed_size=True).collect()}
-    assert small == mine
     ref = {r.x: r.k for r in df.select("x", F.row_number().over(Window.orderBy("x")).alias("k")).collect()}
     assert mine == ref
 
 
 def test_surrogate_key_on_empty_input(spark):
     df = spark.createDataFrame([], "a long")
-    assert windows.surrogate_key(df, ["a"], "k", fixed_size=True).collect() == []
     assert windows.surrogate_key(df, ["a"], "k").collect() == []
 
 
