@@ -317,6 +317,20 @@ def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFram
     return analysis.customer_dimension_history(sources(spark, source_dir, ["crm_cust_info"])["crm_cust_info"])
 
 
+def unusual_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a product category sold unusually much or little."""
+    monthly = sales_by_category_and_month(spark, source_dir)
+    return analysis.unusual_sales_months(monthly.select("category", "month", "total_sales"))
+
+
+def buyers_in_any_period(spark: SparkSession, source_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Different customers per period and country, answered from the stored table ``gold.daily_buyers``."""
+    wh = Warehouse(spark)
+    fact, customers, _ = _summed(spark, source_dir, "order_date", joins=["customers"])
+    wh.replace_table(analysis.daily_buyers(fact, customers), "gold", "daily_buyers")
+    return analysis.buyers_in_periods(wh.read("gold", "daily_buyers"), periods)
+
+
 # ---------------------------------------------------------------- quality
 
 def quality_report_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

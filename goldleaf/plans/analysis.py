@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from goldleaf.functions import parse_int_date
 from goldleaf.operators.joins import broadcast_if_small
 from goldleaf.operators.near_keys import nearest_keys
+from goldleaf.operators.period_counts import daily_sketches, distinct_in_periods
 from goldleaf.operators.relational import drop_null_keys, order_by, period_start
 from goldleaf.plans.silver import clean_customer_columns
 
 #: Delays, in days, that count as a usual late delivery.
 LATE_DAYS = (30, 180)
 
+#: Calendar months before and after a month whose sales make up its trend.
+TREND_MONTHS = 6
+
+#: A month is unusual if it is this many times further off than the median month.
+UNUSUAL_DEVIATIONS = 6
+
 
 def late_arriving_sales(arrivals: DataFrame) -> DataFrame:
     """Late order lines per arrival batch, and the longest delay.
@@ -76,18 +83,17 @@ def customer_cohort_retention(monthly: DataFrame, customers: DataFrame) -> DataF
 def products_bought_together(sales: DataFrame) -> DataFrame:
     """Pairs of products in one order, and their lift over chance.
 
-    An order has a handful of lines, so its pairs are few; they are formed
-    inside the order and counted where they are formed.
+    Pairs come from a join of the order lines with themselves, which Spark can
+    split where one order number holds very many products.
     """
-    baskets = sales.groupBy("sls_ord_num").agg(F.sort_array(F.collect_set("sls_prd_key")).alias("products"))
-    pairs = F.flatten(F.transform("products", lambda a, i: F.transform(
-        F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
-    together = (baskets.select(F.explode(pairs).alias("pair")).groupBy("pair.product_a", "pair.product_b")
-                .agg(F.count(F.lit(1)).alias("orders_together")))
-    single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    lines = sales.select("sls_ord_num", "sls_prd_key").where("sls_prd_key IS NOT NULL").distinct()
+    first, second = lines.toDF("order_a", "product_a"), lines.toDF("order_b", "product_b")
+    same_order = F.col("order_a").eqNullSafe(F.col("order_b")) & (F.col("product_a") < F.col("product_b"))
+    together = first.join(second, same_order).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    single = lines.groupBy(F.col("sls_prd_key").alias("product")).agg(F.count(F.lit(1)).alias("orders"))
     for side in "ab":
         together = together.join(single.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    orders = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
+    orders = sales.select("sls_ord_num").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
     return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                            (F.col("orders_together") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
 
@@ -139,3 +145,42 @@ def unmatched_customer_links(customers: DataFrame, demographics: DataFrame, loca
                             F.count(F.lit(1)).over(Window.partitionBy("cid")).alias("candidates"))
 
     return links("erp_cust_az12", demographics).union(links("erp_loc_a101", locations))
+
+
+def daily_buyers(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """A sketch of the customers who bought, per day and country."""
+    bought = fact.where("order_date IS NOT NULL").select("customer_key", "order_date").distinct()
+    known = bought.join(customers.select("customer_key", "customer_id", "country"), "customer_key")
+    return daily_sketches(known, "order_date", ["country"], "customer_id")
+
+
+def buyers_in_periods(daily: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """Different customers per period and country, from the sketches of ``daily_buyers`` alone.
+
+    Without ``periods``, each month with sales is the last of a period of twelve.
+    """
+    if periods is None:
+        month = F.trunc("day", "month")
+        periods = daily.select(F.add_months(month, -11).alias("period_start"), F.last_day("day").alias("period_end"))
+    return distinct_in_periods(daily, periods, ["country"], "buyers")
+
+
+def unusual_sales_months(monthly: DataFrame) -> DataFrame:
+    """Months in which a category sold unusually much or little for its trend and season.
+
+    ``monthly`` has ``total_sales`` per ``category`` and ``month``.  The trend is
+    the median of the months around one, the season the median ratio to the trend
+    of all months of the same name.  Medians keep single peaks out of both.
+    Months without sales are left out.
+    """
+    def median(value: str, window) -> Column:
+        return F.percentile(value, 0.5).over(window)
+
+    category = Window.partitionBy("category")
+    around = category.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-TREND_MONTHS, TREND_MONTHS)
+    sold = monthly.where("month IS NOT NULL AND total_sales > 0").withColumn("trend", median("total_sales", around))
+    sold = sold.withColumn("ratio", F.col("total_sales") / F.col("trend"))
+    sold = sold.withColumn("season", median("ratio", Window.partitionBy("category", F.month("month"))))
+    sold = sold.withColumn("off", F.abs(F.col("ratio") - F.col("season")))
+    return sold.select("category", "month", "total_sales", (F.col("trend") * F.col("season")).alias("expected_sales"),
+                       (F.col("off") > UNUSUAL_DEVIATIONS * median("off", category)).alias("unusual"))

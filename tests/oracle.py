@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
 SOURCE_TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-                 "erp_px_cat_g1v2"]
+                 "erp_px_cat_g1v2", "crm_sales_arrivals"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in filter(lambda t: os.path.exists(f"{source_dir}/{t}.parquet"), SOURCE_TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
