@@ -16,10 +16,12 @@ the trusted documents of its own language.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,9 +90,22 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return known, last, places
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress every text: blocks are formed twice, which moves all texts twice."""
+    zstd = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        bodies = pa.array([zstd.compress(body) for body in batch["body"].to_pylist()], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("body"), "body", bodies)
+
+
+def _bodies(texts: pa.Table) -> list[str]:
+    zstd = zstandard.ZstdDecompressor()
+    return [zstd.decompress(body).decode("utf-8", "replace") for body in texts["body"].to_pylist()]
+
+
 def _count_grams(key: tuple, texts: pa.Table, ids: pa.Table) -> pa.Table:
     """A block's distinct grams, with their count in trusted texts."""
-    bodies = texts["body"].to_pylist()
+    bodies = _bodies(texts)
     contexts, last, places = _grams(bodies)
     trusted = pc.is_in(texts["id"], value_set=ids["id"].combine_chunks()).to_numpy()
     counted = places[np.repeat(trusted.astype(bool), [len(body) for body in bodies])]
@@ -102,7 +117,7 @@ def _count_grams(key: tuple, texts: pa.Table, ids: pa.Table) -> pa.Table:
 
 def _score(texts: pa.Table, grams: pa.Table) -> pa.Table:
     """Log likelihood of each text of a block."""
-    bodies = texts["body"].to_pylist()
+    bodies = _bodies(texts)
     chars = np.array([len(body) for body in bodies], np.int64)
     logs = np.zeros(len(grams))
     logs[grams["place"].to_numpy()] = grams["log"].to_numpy()
@@ -162,7 +177,9 @@ def _log_likelihoods(texts: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
     blocks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES)
     block = lambda value: F.pmod(F.xxhash64(value), F.lit(blocks)).cast("int").alias("block")
     # Texts without an id are never trusted, so they need not meet the ids and are spread by what they say.
-    dealt = texts.select("*", F.when(F.col("id").isNull(), block("body")).otherwise(block("id")).alias("block")).groupBy("block")
+    dealt = texts.select("id", "lang", F.col("body").cast("binary").alias("body"),
+                         F.when(F.col("id").isNull(), block("body")).otherwise(block("id")).alias("block"))
+    dealt = dealt.mapInArrow(_compress, f"id {kind}, lang string, body binary, block int").groupBy("block")
     grams = stored(dealt.cogroup(ids.select("id", block("id")).groupBy("block")).applyInArrow(
         _count_grams, "block int, place int, context long, last int, n long"), "block-grams")
     counts = stored(grams.groupBy("context", "last").agg(F.sum("n").alias("n")), "gram-counts")
