@@ -19,14 +19,22 @@ from goldleaf.llm.text import let, text_of
 #: Characters of the sliding window.
 WINDOW = 20
 
+#: Names put together from words and short numbers, such as identifiers and file
+#: names.  Between separators, letters of one case are a word; elsewhere a word is
+#: one that can be spoken: three letters or more, a vowel, never four consonants on end.
+ORDINARY_NAME = (
+    r"(?:[-_/=]|(?<![A-Za-z0-9])(?:[A-Z]++|[A-Z]?[a-z]++)(?![A-Za-z0-9])|[0-9]{1,4}+(?![0-9])|[A-Z][a-z]{1,2}+(?![a-z])"
+    r"|[A-Z]*+(?=[a-z]*[aeiouy])(?![a-z]*[b-df-hj-np-tv-xz]{4})[a-z]{3,}+)++"
+)
+
 #: What the search for random strings leaves out: plain words, plain numbers,
-#: UUIDs, joined lower-case names, documented example keys, and the strings
+#: UUIDs, ordinary names, documented example keys, and the strings
 #: that the known shapes ``access`` and ``hex`` report.
 ALLOWED = (
     r"[A-Za-z]+",
     r"[0-9]+",
     r"(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})",
-    r"[a-z]+([-_/][a-z]+)+",
+    ORDINARY_NAME,
     r".*EXAMPLE.*",
     r"AKIA[A-Z0-9]{16,}",
     r"[0-9a-f]{24,}",
