@@ -38,7 +38,7 @@ POINT_BITS = 21
 
 #: Bytes of text in a block, about.  Larger blocks repeat fewer grams, smaller
 #: ones need less memory.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 6 << 20
 
 #: Characters' worth of average trusted text added to each document, so that
 #: a few unusual words do not condemn a short one.
