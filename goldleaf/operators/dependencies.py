@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from goldleaf.session import stored
-
 #: Rows whose pairs are compared before the search begins.
 SAMPLE_ROWS = 500
 
+#: About how many rows the first test of a set of columns compares.
+SLICE_ROWS = 100_000
+
+#: Values held by different rows that are looked up at once.
+SHARED_VALUES = 100
+
 Columns = frozenset[int]
 
 
@@ -32,14 +36,44 @@ def _without(candidates: set[Columns], agreeing: Columns, width: int) -> set[Col
     return _smallest(candidates - refuted | grown) if refuted else candidates
 
 
-def _repeated(rows: DataFrame, columns: Columns) -> tuple[Row, Row] | None:
-    """Two rows that agree in ``columns``, if there are any."""
-    names = [rows.columns[i] for i in sorted(columns)]
-    group = rows.groupBy(*[F.col(f"`{n}`") for n in names]).count().where(F.col("count") > 1).drop("count").first()
-    if group is None:
-        return None
-    same = reduce(lambda both, c: both & c, [F.col(f"`{n}`").eqNullSafe(F.lit(v)) for n, v in zip(names, group)])
-    return tuple(rows.where(same).take(2))
+def _value(columns: Iterable[str]) -> Column:
+    """One number for what a row holds in ``columns``; NULL counts as a value."""
+    columns = list(columns)
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def _unequal_rows(rows: DataFrame, *by: str) -> DataFrame:
+    """Two different rows (``a``, ``b``) of each group that has any; ``row`` holds all columns."""
+    return rows.groupBy(*by).agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a != b")
+
+
+def _frequent_repeats(rows: DataFrame, candidates: list[Columns], slices: int) -> set[Columns]:
+    """Columns in which different rows agree, looked for in one of ``slices`` of each candidate's values."""
+    values = [_value(rows.columns[j] for j in sorted(c)) for c in candidates]
+    in_slice = lambda value: F.pmod(value, F.lit(slices)) == 0
+    cells = F.array(*[F.struct(F.lit(i).alias("candidate"), value.alias("value")) for i, value in enumerate(values)])
+    chosen = F.explode(F.filter(cells, lambda cell: in_slice(cell["value"]))).alias("chosen")
+    rows = rows.where(reduce(Column.__or__, map(in_slice, values)))
+    pairs = _unequal_rows(rows.select(F.struct(*rows.columns).alias("row"), chosen).select("row", "chosen.*"), "candidate", "value")
+    return {_agreeing(*pair) for _, *pair in pairs.groupBy("candidate").agg(F.min_by("a", "value"), F.min_by("b", "value")).collect()}
+
+
+def _rare_repeats(rows: DataFrame, candidate: Columns) -> set[Columns]:
+    """Columns in which different rows agree that share a value of ``candidate``; empty if no rows do.
+
+    Only numbers made of the values are shuffled; the rows themselves are
+    compared where these say that different rows share a value.
+    """
+    names = [rows.columns[i] for i in sorted(candidate)]
+    numbers = rows.select(_value(names).alias("value"), _value(rows.columns).alias("row"))
+    shared = [r["value"] for r in _unequal_rows(numbers, "value").select("value").take(SHARED_VALUES)]
+    if not shared:
+        return set()
+    whole = rows.select(*names, F.struct(*rows.columns).alias("row"))
+    found = _unequal_rows(whole.where(_value(names).isin(shared)), *names).select("a", "b").take(SHARED_VALUES)
+    if not found and len(shared) == SHARED_VALUES:  # different values had equal numbers, and there may be more
+        found = _unequal_rows(whole, *names).select("a", "b").take(SHARED_VALUES)
+    return {_agreeing(*pair) for pair in found}
 
 
 def minimal_keys(table: DataFrame) -> list[tuple[str, ...]]:
@@ -50,23 +84,26 @@ def minimal_keys(table: DataFrame) -> list[tuple[str, ...]]:
 
     The search goes from small sets to larger ones.  Two rows that agree in some
     columns rule out every set among these at once, so a small sample already
-    leaves few candidates.  Each of them is then tested on all rows; a failure
-    shows two more such rows, and what remains passes on the whole table.
+    leaves few candidates.  Those that fail often show it in a small share of
+    their values.  The others are tested one by one on all rows; a failure shows
+    two more such rows, and what remains passes on the whole table.
     """
-    rows = stored(table.distinct(), "distinct-rows")
-    names = rows.columns
-    rows = rows.toDF(*[f"c{i}" for i in range(len(names))])
+    names = table.columns
+    rows = table.toDF(*[f"c{i}" for i in range(len(names))])
     candidates = {frozenset([i]) for i in range(len(names))}
-    for agreeing in {_agreeing(a, b) for a, b in combinations(rows.take(SAMPLE_ROWS), 2)}:
+    for agreeing in {_agreeing(a, b) for a, b in combinations(set(rows.take(SAMPLE_ROWS)), 2)}:
         candidates = _without(candidates, agreeing, len(names))
+    slices = max(1, rows.count() // SLICE_ROWS)
     confirmed: set[Columns] = set()
-    while waiting := candidates - confirmed:
-        candidate = min(waiting, key=lambda c: (len(c), sorted(c)))
-        repeated = _repeated(rows, candidate)
-        if repeated:
-            candidates = _without(candidates, _agreeing(*repeated), len(names))
-        else:
-            confirmed.add(candidate)
+    while waiting := sorted(candidates - confirmed, key=lambda c: (len(c), sorted(c))):
+        agreeing = _frequent_repeats(rows, waiting, slices)
+        if not any(c <= columns for c in waiting for columns in agreeing):
+            for candidate in waiting:
+                if agreeing := _rare_repeats(rows, candidate):
+                    break
+                confirmed.add(candidate)
+        for columns in agreeing:
+            candidates = _without(candidates, columns, len(names))
     return [tuple(names[i] for i in key) for key in sorted(map(sorted, candidates))]
 
 

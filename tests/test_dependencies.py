@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from goldleaf.operators import dependencies
 from goldleaf.operators.dependencies import inclusions, minimal_keys
 
 
@@ -28,6 +29,17 @@ def test_keys_equal_brute_force(spark, seed, rows, values):
     assert sorted(minimal_keys(table)) == plain_keys(made, names)
 
 
+def test_few_candidates_are_compared_on_all_rows(spark, monkeypatch):
+    tested, whole = [], dependencies._rare_repeats
+    monkeypatch.setattr(dependencies, "SLICE_ROWS", 300)
+    monkeypatch.setattr(dependencies, "_rare_repeats", lambda rows, columns: tested.append(columns) or whole(rows, columns))
+    names = ["a", "b", "c", "d"]
+    made = [(i, i // 2, i % 2, i % 700) for i in range(3000)] + [(7, 9000, 0, 1)]  # only 7 repeats in a
+    found = minimal_keys(spark.createDataFrame(made, "a int, b int, c int, d int"))
+    assert sorted(found) == plain_keys(made, names)
+    assert len(tested) <= len(found) + 1
+
+
 def test_inclusions_equal_brute_force(spark):
     rng = random.Random(7)
     cell = lambda top: rng.choice([None, *range(top)])
