@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import trim_spaces
-from goldleaf.operators.joins import lookup_join, not_in_anti_join
+from goldleaf.operators.joins import lookup_join, not_in_anti_join, unmatched_keys
 from goldleaf.operators.relational import group_count_having, order_by
 
 
@@ -138,24 +138,17 @@ def check_measure_consistency(df: DataFrame, amount: str, qty: str, price: str)
 def check_star_integrity(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Fact rows whose key misses any dimension; a NULL key never matches.
 
-    ``dims`` holds ``(fact_key, dimension, dimension_key)``.  Each dimension
-    contributes its distinct keys with a marker, looked up per fact row (a
-    broadcast for bounded dimensions, a salted join otherwise), so fact rows
-    are never multiplied.
+    ``dims`` holds ``(fact_key, dimension, dimension_key)``.  The few keys that
+    a dimension lacks are found first and looked up per fact row, so fact rows
+    are never multiplied and rarely moved.  The fact is read once for each
+    dimension and once for the result: pass a stored one.
     """
-    out = fact
-    markers = []
+    out, broken = fact, F.lit(False)
     for i, (fk, dim, dk) in enumerate(dims):
-        mark = f"_found{i}"
-        keys = dim.select(F.col(dk).alias(f"_dk{i}")).where(F.col(f"_dk{i}").isNotNull()).distinct() \
-            .withColumn(mark, F.lit(True))
-        out = lookup_join(out, keys, fk, f"_dk{i}", "left", key_source=fact).drop(f"_dk{i}")
-        markers.append(mark)
-    missing = None
-    for m in markers:
-        term = F.col(m).isNull()
-        missing = term if missing is None else missing | term
-    return out.where(missing).select(*fact.columns)
+        missing = f"_missing{i}"
+        out = lookup_join(out, unmatched_keys(fact, fk, dim, dk, missing), fk, missing, key_source=fact)
+        broken = broken | F.col(fk).isNull() | F.col(missing).isNotNull()
+    return out.where(broken).select(*fact.columns)
 
 
 def preview_key_split(df: DataFrame, key: str, cols_before: Sequence[str], cols_after: Sequence[str]) -> DataFrame:

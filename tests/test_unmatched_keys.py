@@ -3,6 +3,7 @@
 import pytest
 
 from goldleaf.operators.joins import not_in_anti_join
+from goldleaf.plans import checks
 
 
 @pytest.fixture
@@ -26,3 +27,15 @@ def test_unknown_keys(spark, large_dimensions):
     found = not_in_anti_join(child, "k", spark.range(1000), "id")
     assert [tuple(r) for r in found.collect()] == [(5000, 1), (5000, 1)]
     assert not _moves_rows(found)
+
+
+def _star(spark):
+    fact = spark.createDataFrame([(5, 6)] * 300 + [(5000, 6), (5, 7000), (5, 7000), (None, 6), (5, None)],
+                                 "customer_key long, product_key long")
+    return fact, spark.range(1000).toDF("customer_key"), spark.range(1000).toDF("product_key")
+
+
+def test_facts_without_their_dimension_row(spark, large_dimensions):
+    found = checks.star_integrity_violations(*_star(spark))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [(5000, 6), (5, 7000), (5, 7000), (None, 6), (5, None)]))
+    assert not _moves_rows(found)
