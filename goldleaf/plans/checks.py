@@ -233,18 +233,13 @@ def silver_report(silver: dict[str, DataFrame], as_of: _dt.date) -> DataFrame:
 
 
 def gold_report(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
-    """Surrogate-key uniqueness of both dimensions and the fact's integrity.
-
-    The fact is counted per pair of keys first, so only distinct pairs meet the
-    dimensions.
-    """
-    pairs = fact.groupBy("customer_key", "product_key").agg(fact_lines(fact).alias("fact_lines"))
-    broken = star_integrity_violations(pairs, customers, products)
+    """Surrogate-key uniqueness of both dimensions and the fact's integrity."""
+    broken = star_integrity_violations(fact, customers, products)
     set_checks = {
         "customer_key_unique": Q.check_unique_key(customers, "customer_key"),
         "product_key_unique": Q.check_unique_key(products, "product_key"),
     }
-    integrity = {"fact_dimension_integrity": F.coalesce(F.sum("fact_lines"), F.lit(0))}
+    integrity = {"fact_dimension_integrity": F.coalesce(fact_lines(fact), F.lit(0))}
     return Q.count_violations("gold", {"fact_sales": (broken, integrity)}, set_checks,
                               [*set_checks, *integrity])
 

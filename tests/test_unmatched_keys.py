@@ -39,3 +39,10 @@ def test_facts_without_their_dimension_row(spark, large_dimensions):
     found = checks.star_integrity_violations(*_star(spark))
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [(5000, 6), (5, 7000), (5, 7000), (None, 6), (5, None)]))
     assert not _moves_rows(found)
+
+
+def test_gold_report(spark, large_dimensions):
+    fact, customers, products = _star(spark)
+    report = checks.gold_report(customers, products, fact)
+    assert [r.violations for r in report.collect()] == [0, 0, 5]
+    assert not _moves_rows(report)
