@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from goldleaf import jobs
 from goldleaf.plans import schemas, silver
-from goldleaf.session import warehouse_root
+from goldleaf.session import executors_share, warehouse_root
 from goldleaf.sources.warehouse import Warehouse
 from goldleaf.streaming import core, pipelines, stored_sales
 
@@ -177,7 +177,7 @@ def test_a_restart_after_customers_changed_leaves_no_old_key(spark, sf001, scrat
     assert _rows(jobs.sales_by_country_stream(spark, folder)) == _rows(expected)
 
 
-def test_a_cluster_needs_a_shared_warehouse_folder():
+def test_a_cluster_needs_a_shared_warehouse_folder(spark, tmp_path, monkeypatch):
     class Context:
         master = "yarn"
 
@@ -185,7 +185,12 @@ def test_a_cluster_needs_a_shared_warehouse_folder():
         sparkContext = Context()
         conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
 
+    monkeypatch.setattr("goldleaf.session.executors_share", lambda spark, folder: False)
     with pytest.raises(ValueError, match="all executors share"):
         warehouse_root(Session())
+    monkeypatch.setattr("goldleaf.session.executors_share", lambda spark, folder: True)
+    assert warehouse_root(Session()) == f"file:{os.getcwd()}/spark-warehouse/goldleaf"
+    monkeypatch.undo()
+    assert executors_share(spark, f"file:{tmp_path}")
     Session.conf = {"spark.sql.warehouse.dir": "hdfs://data/warehouse"}
     assert warehouse_root(Session()) == "hdfs://data/warehouse/goldleaf"
