@@ -194,3 +194,18 @@ def test_a_cluster_needs_a_shared_warehouse_folder(spark, tmp_path, monkeypatch)
     assert executors_share(spark, f"file:{tmp_path}")
     Session.conf = {"spark.sql.warehouse.dir": "hdfs://data/warehouse"}
     assert warehouse_root(Session()) == "hdfs://data/warehouse/goldleaf"
+
+
+def test_tables_go_to_the_checkpoint_folder_if_the_default_one_is_not_shared(spark, tmp_path, monkeypatch):
+    class Context:
+        master = "yarn"
+
+    class Session:
+        sparkContext = Context()
+        conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": "hdfs://data/kept/"}
+
+    monkeypatch.setattr("goldleaf.session.executors_share", lambda spark, folder: False)
+    assert warehouse_root(Session()) == "hdfs://data/kept/goldleaf"
+    monkeypatch.undo()
+    (tmp_path / "file").touch()
+    assert not executors_share(spark, f"file:{tmp_path}/file")  # no folder can be made there
