@@ -47,7 +47,7 @@ def monthly_sales_totals(stream: DataFrame, home: StreamHome) -> DataFrame:
     totals = (silver.clean_sales(stream)
               .groupBy(period_start("sls_order_dt", "month").alias("month"))
               .agg(F.sum("sls_sales").alias("total_sales"), F.count(F.lit(1)).alias("order_lines")))
-    run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(overwrite_with(target)),
+    run_until_caught_up(_spark(stream), totals.writeStream.outputMode("complete").foreachBatch(overwrite_with(target)),
                         home.checkpoint("monthly"))
     return _spark(stream).read.parquet(target)
 
@@ -74,7 +74,7 @@ def country_sales_totals(stream: DataFrame, customers: DataFrame, home: StreamHo
         return joined.groupBy("country").agg(F.sum("_sales").alias("total_sales"),
                                              F.sum("_lines").cast("bigint").alias("order_lines"))
 
-    run_until_caught_up(stream.writeStream.foreachBatch(write_batch_folder(target, partials)),
+    run_until_caught_up(_spark(stream), stream.writeStream.foreachBatch(write_batch_folder(target, partials)),
                         home.checkpoint("country"))
     parts = read_batch_folders(_spark(stream), target, "country string, total_sales bigint, order_lines bigint")
     return parts.groupBy("country").agg(F.sum("total_sales").alias("total_sales"),
@@ -101,7 +101,8 @@ def upsert_customers(stream: DataFrame, home: StreamHome) -> DataFrame:
     def unpack(batch: DataFrame) -> DataFrame:
         return batch.select("cst_id", *[F.col(f"_best.{c}").alias(c) for c in CUSTOMER_COLUMNS[1:]])
 
-    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write_batch_folder(target, unpack)),
+    run_until_caught_up(_spark(stream),
+                        best.writeStream.outputMode("update").foreachBatch(write_batch_folder(target, unpack)),
                         home.checkpoint("customers"))
     changes = read_batch_folders(_spark(stream), target, SOURCE_SCHEMAS["crm_cust_info"])
     return keep_latest(changes, ["cst_id"], "cst_create_date")
@@ -122,7 +123,8 @@ def maintain_product_history(stream: DataFrame, home: StreamHome) -> DataFrame:
         raw = batch.select("prd_id", *[F.col(f"_v.{c}").alias(c) for c in rest])
         return silver.silver_products(raw, created_at=False)
 
-    run_until_caught_up(versions.writeStream.outputMode("complete").foreachBatch(overwrite_with(target, rebuild)),
+    run_until_caught_up(_spark(stream),
+                        versions.writeStream.outputMode("complete").foreachBatch(overwrite_with(target, rebuild)),
                         home.checkpoint("products"))
     return _spark(stream).read.parquet(target)
 
@@ -144,6 +146,7 @@ def sales_quality_counts(stream: DataFrame, home: StreamHome) -> DataFrame:
         return batch.unpivot([], list(flags.columns), "check_name", "violations").select(
             "check_name", F.col("violations").cast("bigint").alias("violations"))
 
-    run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(overwrite_with(target, unpivot)),
+    run_until_caught_up(_spark(stream),
+                        totals.writeStream.outputMode("complete").foreachBatch(overwrite_with(target, unpivot)),
                         home.checkpoint("quality"))
     return _spark(stream).read.parquet(target)

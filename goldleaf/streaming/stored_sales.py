@@ -84,7 +84,7 @@ def append_sales(stream: DataFrame, wh: Warehouse, layers: Iterable[str] = tuple
                 new = batch.join(listed, "file", "left_anti")
                 wh.append(builders[layer](new.drop("file")), layer, name, f"{progress}-{number}", new.select("file").distinct())
 
-        run_until_caught_up(lines.writeStream.foreachBatch(add), f"{wh.root}/_streams/sales/{progress}")
+        run_until_caught_up(wh.spark, lines.writeStream.foreachBatch(add), f"{wh.root}/_streams/sales/{progress}")
         if versions == [wh.path(layer, name) for layer, name in tables.items()]:
             return
 

@@ -8,13 +8,14 @@ batch result over the whole extract, with no row lost or doubled.
 import datetime as dt
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from goldleaf import jobs
 from goldleaf.plans import schemas, silver
-from goldleaf.session import executors_share, warehouse_root
+from goldleaf.session import STATE_STORE_KEY, executors_share, warehouse_root
 from goldleaf.sources.warehouse import Warehouse
 from goldleaf.streaming import core, pipelines, stored_sales
 
@@ -209,3 +210,18 @@ def test_tables_go_to_the_checkpoint_folder_if_the_default_one_is_not_shared(spa
     monkeypatch.undo()
     (tmp_path / "file").touch()
     assert not executors_share(spark, f"file:{tmp_path}/file")  # no folder can be made there
+
+
+def test_state_is_kept_on_disk_if_the_session_names_no_store(spark, sf001, scratch):
+    chosen = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.unset(STATE_STORE_KEY)
+    try:
+        home = core.StreamHome(f"{scratch}/home")
+        sales = jobs.sources(spark, sf001, ["crm_sales_details"])["crm_sales_details"]
+        _land(sales, f"{scratch}/in", 1, 0)
+        pipelines.sales_quality_counts(_stream(spark, f"{scratch}/in", "crm_sales_details"), home)
+        assert spark.conf.get(STATE_STORE_KEY, None) is None
+    finally:
+        spark.conf.set(STATE_STORE_KEY, chosen)
+    state = Path(home.checkpoint("quality"), "state")
+    assert list(state.rglob("*.zip"))  # a store on the heap writes none
